@@ -11,6 +11,7 @@ from reviewlake.operators.ordering import top_k, top_k_per_group
 from reviewlake.plans.businesses import latest_business_address
 from reviewlake.plans.ratings import dump_means
 from reviewlake.sources import records as rec
+from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LATEST, MEANS, REVIEW_EXTRACT, REVIEWS, ctl_trim, with_ctes
 
 
 def area_business_ids(business_lines: DataFrame, needle: str) -> DataFrame:
@@ -98,3 +99,43 @@ def top_rated_per_area(dump: DataFrame, business_lines: DataFrame, k: int = 3) -
     joined = dump_means(dump).join(areas, "business_id", "inner")
     ranked = top_k_per_group(joined, "area", "avg_stars", "business_id", k)
     return ranked.select("area", "rank", "business_id", "avg_stars")
+
+
+# What the queries above return, stated in DuckDB SQL over the raw tables (needle 'Stanford').
+_AREA_IDS = "SELECT b.f[3] FROM business_fields b WHERE contains(b.f[5], 'Stanford')"
+
+REVIEWS_IN_AREA_SQL = with_ctes(BUSINESS_FIELDS, REVIEW_EXTRACT) + (
+    f"SELECT e.f[9] AS user_id, e.f[2] AS review_text FROM extract e WHERE e.f[3] IN ({_AREA_IDS})"
+)
+
+AREA_REVIEWER_COUNTS_SQL = with_ctes(BUSINESS_FIELDS, REVIEW_EXTRACT) + (
+    f"SELECT e.f[9] AS user_id, count(*) AS n_reviews FROM extract e WHERE e.f[3] IN ({_AREA_IDS}) GROUP BY e.f[9]"
+)
+
+REVIEWS_BY_ADDRESS_SQL = with_ctes(LATEST, REVIEW_EXTRACT) + (
+    f"SELECT {ctl_trim('e.f[9]')} AS user_id, {ctl_trim('e.f[2]')} AS review_text FROM extract e "
+    f"WHERE {ctl_trim('e.f[3]')} IN (SELECT business_id FROM latest WHERE contains(address, 'Stanford'))"
+)
+
+TOP_RATED_IN_AREA_SQL = with_ctes(DUMP_FIELDS, REVIEWS, MEANS, BUSINESS_FIELDS) + (
+    f"SELECT business_id, avg_stars FROM means WHERE business_id IN ({_AREA_IDS}) "
+    "ORDER BY avg_stars DESC, business_id ASC LIMIT 10"
+)
+
+TOP_RATED_PER_AREA_SQL = with_ctes(DUMP_FIELDS, REVIEWS, MEANS, LATEST) + (
+    "SELECT area, rank, business_id, avg_stars FROM ("
+    "SELECT l.area, CAST(row_number() OVER (PARTITION BY l.area ORDER BY m.avg_stars DESC, m.business_id ASC) AS INTEGER) AS rank, "
+    "m.business_id, m.avg_stars FROM means m JOIN latest l ON m.business_id = l.business_id) WHERE rank <= 3"
+)
+
+MEAN_RATING_BY_AREA_SQL = with_ctes(DUMP_FIELDS, REVIEWS, LATEST) + (
+    "SELECT l.area, count(*) AS n_reviews, avg(CAST(r.stars AS DOUBLE)) AS avg_stars "
+    "FROM reviews r JOIN latest l ON r.business_id = l.business_id GROUP BY l.area"
+)
+
+MEAN_RATING_BY_CATEGORY_SQL = with_ctes(DUMP_FIELDS, REVIEWS, LATEST) + (
+    ", cats AS (SELECT business_id, unnest(list_distinct(list_filter(list_transform(string_split(categories, ','), "
+    "lambda x: trim(x, ' ')), lambda x: x <> ''))) AS category FROM latest WHERE categories IS NOT NULL)\n"
+    "SELECT c.category, count(*) AS n_reviews, avg(CAST(r.stars AS DOUBLE)) AS avg_stars "
+    "FROM reviews r JOIN cats c ON r.business_id = c.business_id GROUP BY c.category"
+)

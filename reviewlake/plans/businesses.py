@@ -9,6 +9,7 @@ from reviewlake.functions.text import trim_control
 from reviewlake.operators.aggregates import count_by, first_and_latest_by_key, latest_by_key
 from reviewlake.operators.joins import anti_join, shuffle_join
 from reviewlake.sources import records as rec
+from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LATEST, REVIEWS, ctl_trim, split_fields, with_ctes
 
 LINE_ORDER = ("file_name", "line_no")
 
@@ -85,3 +86,29 @@ def reviews_with_business_rows(dump: DataFrame, business_lines: DataFrame) -> Da
     return joined.select(
         "review_file_name", "review_line_no", "business_id", "stars", "business_file_name", "business_line_no", "address"
     )
+
+
+# What the queries above return, stated in DuckDB SQL over the raw tables.
+LATEST_BUSINESS_ADDRESS_SQL = with_ctes(LATEST) + (
+    "SELECT business_id, address, area, categories, file_name, line_no FROM latest"
+)
+
+ADDRESS_CHANGE_HISTORY_SQL = (
+    f"WITH lines AS (SELECT file_name, line_no, {split_fields(ctl_trim('value'))} AS f FROM business_file),\n"
+    f"keyed AS (SELECT {ctl_trim('f[3]')} AS business_id, {ctl_trim('f[4]')} AS address, file_name, line_no FROM lines)\n"
+    "SELECT business_id, count(*) AS n_lines, count(DISTINCT address) AS n_addresses, "
+    "list(address ORDER BY file_name, line_no)[1] AS first_address, "
+    "list(address ORDER BY file_name DESC, line_no DESC)[1] AS last_address "
+    "FROM keyed GROUP BY business_id HAVING count(DISTINCT address) >= 2"
+)
+
+ORPHAN_REVIEWS_SQL = with_ctes(DUMP_FIELDS, REVIEWS, BUSINESS_FIELDS) + (
+    "SELECT business_id, count(*) AS n_reviews FROM reviews r "
+    "WHERE NOT EXISTS (SELECT 1 FROM business_fields b WHERE b.f[3] = r.business_id) GROUP BY business_id"
+)
+
+REVIEWS_WITH_BUSINESS_ROWS_SQL = with_ctes(DUMP_FIELDS, REVIEWS, BUSINESS_FIELDS) + (
+    "SELECT r.file_name AS review_file_name, r.line_no AS review_line_no, r.business_id, r.stars, "
+    "b.file_name AS business_file_name, b.line_no AS business_line_no, b.f[4] AS address "
+    "FROM reviews r JOIN business_fields b ON r.business_id = b.f[3]"
+)

@@ -22,3 +22,10 @@ def comma_to_pipe_sql(spark: SparkSession, categories: DataFrame) -> DataFrame:
     view = f"categories_{uuid.uuid4().hex}"
     categories.createOrReplaceTempView(view)
     return spark.sql(f"SELECT business_id, {name}(categories) AS piped FROM {view}")
+
+
+# What comma_to_pipe returns, stated in DuckDB SQL over the raw table.
+COMMA_TO_PIPE_SQL = (
+    "SELECT business_id, CASE WHEN contains(categories, ',') THEN replace(categories, ',', '|') "
+    "WHEN categories IS NOT NULL THEN '' END AS piped FROM business_categories"
+)

@@ -19,6 +19,7 @@ from reviewlake.operators.ordering import sort_by_value, top_k, top_k_text
 from reviewlake.operators.sets import union_tagged
 from reviewlake.operators.sketches import approx_distinct, approx_quantiles
 from reviewlake.sources import records as rec
+from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LABELS, MEANS, REVIEWS, with_ctes
 
 
 def business_means(reviews: DataFrame) -> DataFrame:
@@ -148,3 +149,36 @@ def tagged_union(dump: DataFrame, business_lines: DataFrame) -> DataFrame:
     means = dump_means(dump).select(F.col("business_id").alias("join_key"), float_text("avg_stars").alias("payload"))
     labels = business_labels(business_lines).select(F.col("business_id").alias("join_key"), F.col("label").alias("payload"))
     return union_tagged({"A": means, "B": labels})
+
+
+# What the queries above return, stated in DuckDB SQL over the raw tables.
+_MEANS = with_ctes(DUMP_FIELDS, REVIEWS, MEANS)
+
+RATINGS_RANKED_SQL = _MEANS + "SELECT business_id, avg_stars FROM means ORDER BY avg_stars DESC, business_id ASC"
+
+TOP_RATED_SQL = RATINGS_RANKED_SQL + " LIMIT 10"
+
+RATINGS_WITH_DETAILS_SQL = with_ctes(DUMP_FIELDS, REVIEWS, MEANS, BUSINESS_FIELDS, LABELS) + (
+    "SELECT DISTINCT label, avg_stars FROM means JOIN labels USING (business_id) ORDER BY avg_stars DESC, label DESC"
+)
+
+TOP_RATED_DETAILS_SQL = RATINGS_WITH_DETAILS_SQL + " LIMIT 10"
+
+REVIEW_COUNTS_BY_BUSINESS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + (
+    "SELECT business_id, count(*) AS n_reviews FROM reviews GROUP BY business_id"
+)
+
+REVIEWS_PER_USER_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + "SELECT user_id, count(*) AS n_reviews FROM reviews GROUP BY user_id"
+
+STAR_HISTOGRAM_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + (
+    "SELECT business_id, stars, count(*) AS n FROM reviews GROUP BY business_id, stars"
+)
+
+DAILY_REVIEW_COUNTS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + (
+    "SELECT review_date, count(*) AS n_reviews FROM reviews GROUP BY review_date"
+)
+
+TAGGED_UNION_SQL = with_ctes(DUMP_FIELDS, REVIEWS, MEANS, BUSINESS_FIELDS, LABELS) + (
+    "SELECT business_id AS join_key, 'A' AS source, CAST(avg_stars AS VARCHAR) AS payload FROM means "
+    "UNION ALL SELECT business_id AS join_key, 'B' AS source, label AS payload FROM labels"
+)

@@ -10,6 +10,7 @@ from reviewlake.functions.numbers import valid_number
 from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.filters import containing
 from reviewlake.sources import records as rec
+from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, NUMBER_PATTERN, REVIEWS, ctl_trim, date_of, split_fields as sql_split_fields, with_ctes
 
 
 def entity_counts(dump: DataFrame) -> DataFrame:
@@ -105,3 +106,66 @@ def dedup_dump_lines(dump: DataFrame) -> DataFrame:
     the shuffle. Idempotent: running it on its own output returns the same rows.
     """
     return dump.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "landed_at", "value")
+
+
+# What the queries above return, stated in DuckDB SQL over the raw tables.
+_COMPLETE = "len(f) >= 24"
+
+ENTITY_COUNTS_SQL = with_ctes(DUMP_FIELDS) + (
+    f"SELECT f[23] AS record_type, count(*) AS n FROM dump_fields "
+    f"WHERE {_COMPLETE} AND f[23] IN ('business', 'review', 'user') GROUP BY f[23]"
+)
+
+RECORD_TYPE_PROFILE_SQL = with_ctes(DUMP_FIELDS) + (
+    f"SELECT f[23] AS record_type, count(*) AS n, f[23] IN ('business', 'review', 'user') AS known "
+    f"FROM dump_fields WHERE {_COMPLETE} GROUP BY f[23]"
+)
+
+TYPED_REVIEWS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + "SELECT * FROM reviews"
+
+TYPED_USERS_SQL = with_ctes(DUMP_FIELDS) + (
+    f"SELECT file_name, line_no, f[9] AS user_id, f[2] AS handle, {date_of('f[7]')} AS member_since, "
+    "CASE WHEN regexp_matches(f[14], '^[+-]?[0-9]+$') THEN try_cast(f[14] AS BIGINT) END AS review_count "
+    f"FROM dump_fields WHERE {_COMPLETE} AND f[23] = 'user'"
+)
+
+TYPED_BUSINESSES_SQL = with_ctes(BUSINESS_FIELDS) + (
+    "SELECT file_name, line_no, f[3] AS business_id, f[4] AS address, f[5] AS area, f[11] AS categories, "
+    "f[23] AS record_type, CAST(len(f) AS INTEGER) AS n_fields FROM business_fields"
+)
+
+INCOMPLETE_DUMP_LINES_SQL = with_ctes(DUMP_FIELDS) + (
+    "SELECT file_name, line_no, landed_at, value, CAST(len(f) AS INTEGER) AS n_fields FROM dump_fields WHERE len(f) < 24"
+)
+
+BAD_RATING_LINES_SQL = (
+    f"WITH extract AS (SELECT file_name, line_no, value, {sql_split_fields(ctl_trim('value'))} AS f FROM review_file)\n"
+    f"SELECT file_name, line_no, f[21] AS stars_text, value FROM extract "
+    f"WHERE NOT coalesce(regexp_matches({ctl_trim('f[21]')}, '{NUMBER_PATTERN}'), false)"
+)
+
+SPLIT_FIELDS_SQL = (
+    f"SELECT file_name, line_no, {sql_split_fields('value')} AS fields, "
+    f"CAST(len({sql_split_fields('value')}) AS INTEGER) AS n_fields FROM review_file"
+)
+
+BUSINESSES_BY_ADDRESS_SQL = with_ctes(DUMP_FIELDS) + (
+    "SELECT f[3] AS business_id, 'bus::' || f[11] || ' ' || f[4] AS label FROM dump_fields "
+    f"WHERE {_COMPLETE} AND f[23] = 'business' AND contains(f[4], 'Palo')"
+)
+
+REPEATED_LINES_SQL = (
+    "SELECT value, count(*) AS n_rows, count(DISTINCT (file_name, line_no)) AS n_positions FROM dump_lines "
+    "WHERE rtrim(value, ' ') <> '' GROUP BY value HAVING count(*) >= 2"
+)
+
+LOAD_AUDIT_BY_FILE_SQL = with_ctes(DUMP_FIELDS) + (
+    "SELECT file_name, max(landed_at) AS landed_at, count(*) AS n_rows, count(DISTINCT line_no) AS n_positions, "
+    f"count(*) FILTER ({_COMPLETE}) AS n_complete, "
+    f"count(*) FILTER ({_COMPLETE} AND f[23] = 'business') AS n_business, "
+    f"count(*) FILTER ({_COMPLETE} AND f[23] = 'review') AS n_review, "
+    f"count(*) FILTER ({_COMPLETE} AND f[23] = 'user') AS n_user "
+    "FROM dump_fields GROUP BY file_name"
+)
+
+DEDUP_DUMP_LINES_SQL = "SELECT DISTINCT file_name, line_no, landed_at, value FROM dump_lines"

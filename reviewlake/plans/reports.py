@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.plans._sql import DUMP_FIELDS, MEANS, REVIEWS, with_ctes
 from reviewlake.plans.ratings import dump_means, labelled_means, rank_labelled
 from reviewlake.sources.paths import path_exists
 from reviewlake.sources.reports import read_key_values, write_key_values
@@ -89,3 +90,9 @@ def resumable_top_rated_details(
     if output is not None:
         write_key_values(ranked, output, "label", "avg_stars")
     return ranked
+
+
+# What rating_report_roundtrip returns, stated in DuckDB SQL over the raw table.
+RATING_REPORT_ROUNDTRIP_SQL = with_ctes(DUMP_FIELDS, REVIEWS, MEANS) + (
+    "SELECT business_id, CAST(avg_stars AS VARCHAR) AS avg_stars_text FROM means"
+)

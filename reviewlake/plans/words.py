@@ -16,6 +16,7 @@ from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.ordering import top_k
 from reviewlake.operators.sketches import approx_distinct, approx_top
 from reviewlake.sources.records import review_rows
+from reviewlake.plans._sql import DUMP_FIELDS, REVIEWS, tokens_of, with_ctes
 
 
 def line_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -52,3 +53,13 @@ def approx_top_words(lines: DataFrame, k: int = 10, value: str = "value") -> Dat
     """
     top = line_tokens(lines, value).agg(approx_top("word", k).alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
+
+
+# What word_count returns, stated in DuckDB SQL over the raw table.
+WORD_COUNT_SQL = with_ctes(tokens_of("text_lines", "value")) + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
+
+TOP_WORDS_SQL = WORD_COUNT_SQL + " ORDER BY n DESC, word ASC LIMIT 10"
+
+REVIEW_WORD_COUNT_SQL = (
+    with_ctes(DUMP_FIELDS, REVIEWS, tokens_of("reviews", "review_text")) + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
+)
