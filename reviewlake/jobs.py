@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.plans import areas, businesses, categories, records, reports, words
+from reviewlake.plans import areas, businesses, categories, dimension, records, reports, words
 from reviewlake.plans import ratings
 from reviewlake.sources import tables
 from reviewlake.sources.paths import new_work_dir
@@ -191,3 +191,13 @@ def resumable_top_rated_details(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.resumable_top_rated_details(
         spark, tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir), work
     )
+
+
+def business_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges the business side file into a new dimension table under the checkpoint folder, then
+    merges it again (a re-run changes nothing), and returns the table."""
+    table = new_work_dir(spark, "business-dimension")
+    lines = tables.business_file(spark, tables_dir)
+    dimension.merge_business_lines(spark, table, lines)
+    dimension.merge_business_lines(spark, table, lines)
+    return dimension.read_business_table(spark, table)
