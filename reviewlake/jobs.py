@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.plans import areas, businesses, categories, dimension, records, reports, words
+from reviewlake.plans import areas, businesses, categories, dimension, prediction, records, reports, words
 from reviewlake.plans import ratings
 from reviewlake.sources import tables
 from reviewlake.sources.paths import new_work_dir
@@ -201,3 +201,8 @@ def business_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     dimension.merge_business_lines(spark, table, lines)
     dimension.merge_business_lines(spark, table, lines)
     return dimension.read_business_table(spark, table)
+
+
+def star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on the dump's review rows, predicts the review extract's stars."""
+    return prediction.star_prediction(tables.dump_lines(spark, tables_dir), tables.review_file(spark, tables_dir))
