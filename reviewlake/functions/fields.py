@@ -2,9 +2,13 @@
 
 A record line carries no quoting or escaping, so a separator inside a value shifts every later
 field. Splitting follows the left-to-right, non-overlapping rule of ``java.lang.String.split``,
-which also drops trailing empty fields. Spark's ``split`` keeps those, so the trailing run of
-separators is removed from the line before splitting: that is one regular-expression pass and one
-split per row, both inside whole-stage code generation.
+which also drops trailing empty fields. Spark's ``split`` keeps those, so they are cut off with
+array arithmetic on the split pieces: the list ends at the last non-empty piece.
+
+The width guard asks for a non-empty field at index 23 or later. For such a complete line no field
+before 23 is trailing, so a split capped at 24 pieces (fields 0 to 22, then the rest of the line)
+gives the same fields 0 to 22 without cutting the long tail of the line, and the rest holds a field
+exactly when it is not made only of separators.
 """
 
 from __future__ import annotations
@@ -20,27 +24,28 @@ COMPLETE_FIELDS = 24
 
 
 def _java_quote(text: str) -> str:
+    if not text:
+        raise ValueError("separator must not be empty")
     if "\\E" in text:
         raise ValueError(f"separator {text!r} cannot be quoted")
     return "\\Q" + text + "\\E"
 
 
-def trailing_separators_pattern(sep: str) -> str:
-    """Regular expression matching the separators that only delimit trailing empty fields.
+def split_pieces(value: Column | str, sep: str = RECORD_SEPARATOR, limit: int = -1) -> Column:
+    """Every piece between separators, trailing empty pieces kept (at most ``limit`` when positive)."""
+    return F.split(as_column(value), _java_quote(sep), limit)
+
 
-    For a separator made of one repeated character (``::``), a maximal trailing run of that
-    character holds only empty fields when its length is a multiple of the separator length;
-    otherwise the remainder is a non-empty last field. For a separator that cannot overlap
-    itself, any trailing repetition of it delimits empty fields.
+def drop_trailing_empty(pieces: Column | str) -> Column:
+    """The pieces up to the last non-empty one; [] when all are empty, null for null.
+
+    ``pieces`` is referenced three times, so pass a column that is already computed (see
+    ``sources.records.with_fields``) rather than a split expression.
     """
-    if not sep:
-        raise ValueError("separator must not be empty")
-    if len(set(sep)) == 1:
-        c = _java_quote(sep[0])
-        return f"(?<!{c})(?:{c}{{{len(sep)}}})+$"
-    if any(sep[:k] == sep[-k:] for k in range(1, len(sep))):
-        raise ValueError(f"separator {sep!r} overlaps itself; use a repeated character or a non-overlapping text")
-    return f"(?:{_java_quote(sep)})+$"
+    p = as_column(pieces)
+    last_from_end = F.array_position(F.reverse(F.transform(p, lambda x: x != F.lit(""))), F.lit(True))
+    kept = F.when(last_from_end == 0, F.lit(0)).otherwise(F.size(p) - last_from_end + 1)
+    return F.slice(p, F.lit(1), kept.cast("int"))
 
 
 def split_record(value: Column | str, sep: str = RECORD_SEPARATOR) -> Column:
@@ -48,10 +53,19 @@ def split_record(value: Column | str, sep: str = RECORD_SEPARATOR) -> Column:
 
     An empty line, or one holding only empty fields, gives an empty array; a null line gives null.
     """
-    stripped = F.regexp_replace(as_column(value), F.lit(trailing_separators_pattern(sep)), F.lit(""))
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, _java_quote(sep), -1)
-    )
+    return drop_trailing_empty(split_pieces(value, sep))
+
+
+def head_fields(value: Column | str, sep: str = RECORD_SEPARATOR, width: int = COMPLETE_FIELDS) -> Column:
+    """Fields 0 to ``width - 2`` and, last, the rest of the line (a split capped at ``width`` pieces)."""
+    return split_pieces(value, sep, width)
+
+
+def head_is_complete(head: Column | str, sep: str = RECORD_SEPARATOR, width: int = COMPLETE_FIELDS) -> Column:
+    """The width guard on :func:`head_fields`: all ``width`` pieces exist and the rest is not only separators."""
+    h = as_column(head)
+    only_separators = F.regexp_like(F.get(h, width - 1), F.lit(f"^(?:{_java_quote(sep)})*$"))
+    return (F.size(h) == width) & ~only_separators
 
 
 def field(fields: Column | str, index: int) -> Column:
@@ -65,5 +79,5 @@ def n_fields(fields: Column | str) -> Column:
 
 
 def is_complete(fields: Column | str, min_fields: int = COMPLETE_FIELDS) -> Column:
-    """The width guard: true when at least ``min_fields`` fields remain."""
+    """The width guard on exact fields: true when at least ``min_fields`` fields remain."""
     return F.size(as_column(fields)) >= min_fields

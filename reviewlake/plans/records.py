@@ -81,8 +81,8 @@ def repeated_lines(dump: DataFrame) -> DataFrame:
 
 def load_audit_by_file(dump: DataFrame) -> DataFrame:
     """Per landed file: landed_at, rows, distinct positions, complete rows and rows of each known type."""
-    parsed = rec.with_fields(dump)
-    complete = F.size("fields") >= COMPLETE_FIELDS
+    parsed = rec.with_head_fields(dump)
+    complete = F.col("complete")
     rtype = F.get("fields", rec.RECORD_TYPE)
 
     def n_where(cond):

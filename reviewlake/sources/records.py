@@ -26,7 +26,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.fields import RECORD_SEPARATOR, field, is_complete, n_fields, split_record
+from reviewlake.functions.fields import (
+    RECORD_SEPARATOR,
+    drop_trailing_empty,
+    field,
+    head_fields,
+    head_is_complete,
+    n_fields,
+    split_pieces,
+)
 from reviewlake.functions.numbers import parse_date, parse_float, parse_long
 from reviewlake.functions.text import trim_control
 
@@ -44,28 +52,45 @@ def _positions(df: DataFrame) -> list[str]:
     return [c for c in POSITION_COLUMNS if c in df.columns]
 
 
+def _once(lines: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per line.
+
+    A one-element ``explode`` is a barrier: Catalyst does not inline a generator's output into the
+    filters and projections above it, so the split is not repeated for every field or predicate that
+    uses it (filter pushdown otherwise copies the whole split into each condition).
+    """
+    return lines.select(*lines.columns, F.explode(F.array(expr)).alias(name))
+
+
 def with_fields(lines: DataFrame, value: str = "value", sep: str = RECORD_SEPARATOR, trim_line: bool = False) -> DataFrame:
-    """Add ``fields`` (the split record) to every line. ``trim_line`` strips U+0000..U+0020 first."""
+    """Add ``fields`` (the split record, trailing empty fields dropped) to every line.
+
+    ``trim_line`` strips U+0000..U+0020 from both ends of the line first.
+    """
     v: Column = F.col(value)
     if trim_line:
         v = trim_control(v)
-    return lines.withColumn("fields", split_record(v, sep))
+    pieces = _once(lines, split_pieces(v, sep), "_pieces")
+    return pieces.select(*lines.columns, drop_trailing_empty("_pieces").alias("fields"))
+
+
+def with_head_fields(lines: DataFrame, value: str = "value", sep: str = RECORD_SEPARATOR) -> DataFrame:
+    """Add ``fields``: fields 0 to 22 of every line and, last, the rest of the line (see
+    ``functions.fields.head_fields``), and ``complete``, the width guard."""
+    head = _once(lines, head_fields(F.col(value), sep), "fields")
+    return head.withColumn("complete", head_is_complete("fields", sep))
 
 
 def complete_records(lines: DataFrame, sep: str = RECORD_SEPARATOR) -> DataFrame:
-    """Complete lines (the width guard) with ``fields``, ``n_fields`` and ``record_type`` (field 22)."""
-    parsed = with_fields(lines, sep=sep)
-    return parsed.filter(is_complete("fields")).select(
-        *parsed.columns,
-        n_fields("fields").alias("n_fields"),
-        field("fields", RECORD_TYPE).alias("record_type"),
-    )
+    """Complete lines (the width guard) with ``fields`` (0 to 22, then the rest) and ``record_type`` (field 22)."""
+    head = _once(lines, head_fields(F.col("value"), sep), "fields")
+    return head.filter(head_is_complete("fields", sep)).withColumn("record_type", field("fields", RECORD_TYPE))
 
 
 def records_of_type(lines: DataFrame, record_type: str, sep: str = RECORD_SEPARATOR) -> DataFrame:
-    """Complete lines whose field 22 equals ``record_type`` exactly, with ``fields``."""
-    parsed = with_fields(lines, sep=sep)
-    return parsed.filter(is_complete("fields") & (field("fields", RECORD_TYPE) == record_type))
+    """Complete lines whose field 22 equals ``record_type`` exactly, with ``fields`` (0 to 22, then the rest)."""
+    head = _once(lines, head_fields(F.col("value"), sep), "fields")
+    return head.filter(head_is_complete("fields", sep) & (field("fields", RECORD_TYPE) == record_type))
 
 
 def review_rows(lines: DataFrame, malformed: str = "fail", sep: str = RECORD_SEPARATOR) -> DataFrame:
