@@ -83,3 +83,22 @@ def test_dimension_ignores_uncommitted_version(spark, tmp_path):
     second = spark.createDataFrame([("f2", 1, business("b2", "B"))], first.schema)
     assert dimension.merge_business_lines(spark, table, second) == 2
     assert sorted(r["business_id"] for r in dimension.read_business_table(spark, table).collect()) == ["b1", "b2"]
+
+
+def test_cli_writes_sorted_report_and_refuses_existing(spark, data_root, tmp_path):
+    from reviewlake import cli
+
+    tables_dir = f"{data_root}/sf0.001"
+    out = fresh(tmp_path)
+    cli.write_output(spark, "entity_counts", tables_dir, out)
+    lines = [r["value"] for r in spark.read.text(out).collect()]
+    keys = [line.split("\t")[0] for line in lines]
+    assert keys == sorted(keys) and all(len(line.split("\t")) == 2 for line in lines)
+    with pytest.raises(Exception):
+        cli.write_output(spark, "entity_counts", tables_dir, out)
+    ranked = fresh(tmp_path)
+    cli.write_output(spark, "top_rated_details", tables_dir, ranked)
+    assert len(spark.read.text(ranked).collect()) == 10
+    typed = fresh(tmp_path)
+    cli.write_output(spark, "typed_reviews", tables_dir, typed)
+    assert spark.read.parquet(typed).count() > 0
