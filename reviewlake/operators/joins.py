@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Bounds for a side table that is copied to every executor.
 DEFAULT_BROADCAST_ROWS = 5_000_000
@@ -23,11 +23,15 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 def _row_bytes(df: DataFrame) -> Column:
     parts = []
     for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (StringType, BinaryType)):
-            parts.append(F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) + F.lit(8))
+            size = F.octet_length(c)
+        elif isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            size = F.octet_length(F.to_json(c))
         else:
-            parts.append(F.lit(max(f.dataType.defaultSize(), 8)))
-    total = parts[0]
+            size = F.lit(8)
+        parts.append(F.coalesce(size, F.lit(0)) + F.lit(8))
+    total = parts[0] if parts else F.lit(0)
     for p in parts[1:]:
         total = total + p
     return total.cast("long")

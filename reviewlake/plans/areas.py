@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.joins import broadcast_semi_join
 from reviewlake.operators.ordering import top_k, top_k_per_group
-from reviewlake.plans.businesses import latest_business_address
+from reviewlake.plans.businesses import LINE_ORDER, latest_business_address
 from reviewlake.plans.ratings import dump_means
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LATEST, MEANS, REVIEW_EXTRACT, REVIEWS, ctl_trim, with_ctes
@@ -37,13 +39,19 @@ def area_reviewer_counts(review_lines: DataFrame, business_lines: DataFrame, nee
     return count_by(reviews_in_area(review_lines, business_lines, needle), "user_id", "n_reviews")
 
 
-def reviews_by_address(review_lines: DataFrame, business_lines: DataFrame, needle: str = "Stanford", broadcast: bool | None = True) -> DataFrame:
+def reviews_by_address(
+    review_lines: DataFrame,
+    business_lines: DataFrame,
+    needle: str = "Stanford",
+    broadcast: bool | None = True,
+    order: Sequence[str] = LINE_ORDER,
+) -> DataFrame:
     """``user_id, review_text`` (trimmed) of reviews whose business's latest address contains ``needle``.
 
     The last version of each business is found first and only then matched, so an address the
     business has moved away from does not count.
     """
-    latest = latest_business_address(business_lines)
+    latest = latest_business_address(business_lines, order)
     keys = latest.filter(F.col("address").contains(needle)).select("business_id")
     reviews = rec.extract_reviews(review_lines, trim_fields=True)
     return broadcast_semi_join(reviews, keys, "business_id", broadcast).select("user_id", "review_text")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.fields import field
 from reviewlake.functions.text import trim_control
-from reviewlake.operators.aggregates import count_by, first_and_latest_by_key, latest_by_key
+from reviewlake.operators.aggregates import count_by, latest_by_key
 from reviewlake.operators.joins import anti_join, shuffle_join
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LATEST, REVIEWS, ctl_trim, split_fields, with_ctes
@@ -14,44 +17,47 @@ from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LATEST, REVIEWS,
 LINE_ORDER = ("file_name", "line_no")
 
 
-def trimmed_business_lines(business_lines: DataFrame) -> DataFrame:
+def trimmed_business_lines(business_lines: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Side-file lines trimmed (U+0000..U+0020 at both ends) before splitting, with
-    business_id = trim(field 2) and address = trim(field 3); area and categories untrimmed."""
-    b = rec.business_lines(business_lines, trim_line=True)
+    business_id = trim(field 2) and address = trim(field 3); area and categories untrimmed.
+
+    ``order`` names the columns that order the lines (``file_name, line_no`` for the tables, or the
+    ``pos`` column of ``sources.text.read_ordered`` for text files); they are carried through.
+    """
+    b = rec.with_fields(business_lines.select(*order, "value"), trim_line=True)
     return b.select(
-        "file_name",
-        "line_no",
-        trim_control("business_id").alias("business_id"),
-        trim_control("address").alias("address"),
-        "area",
-        "categories",
+        *order,
+        trim_control(field("fields", rec.BUSINESS_ID)).alias("business_id"),
+        trim_control(field("fields", rec.ADDRESS)).alias("address"),
+        field("fields", rec.AREA).alias("area"),
+        field("fields", rec.CATEGORIES).alias("categories"),
     )
 
 
-def latest_business_address(business_lines: DataFrame) -> DataFrame:
-    """One row per trimmed business id: the last line by (file_name, line_no) wins.
+def latest_business_address(business_lines: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """One row per trimmed business id: the last line by ``order`` wins (unique per line).
 
-    ``business_id, address, area, categories, file_name, line_no``.
+    ``business_id, address, area, categories`` and the order columns of the winning line.
     """
-    latest = latest_by_key(trimmed_business_lines(business_lines), "business_id", list(LINE_ORDER))
-    return latest.select("business_id", "address", "area", "categories", "file_name", "line_no")
+    latest = latest_by_key(trimmed_business_lines(business_lines, order), "business_id", list(order))
+    return latest.select("business_id", "address", "area", "categories", *order)
+
 
+def address_change_history(business_lines: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """Businesses with at least two distinct addresses: line and address counts, first and last address.
 
-def address_change_history(business_lines: DataFrame) -> DataFrame:
-    """Businesses with at least two distinct addresses: line and address counts, first and last address."""
-    b = trimmed_business_lines(business_lines)
+    One aggregation per business: the first and last address are the address of the least and the
+    greatest ``(order..., address)`` struct, both combined per partition before the shuffle.
+    """
+    b = trimmed_business_lines(business_lines, order)
+    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col("address").alias("v"))
     stats = b.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("address").alias("n_addresses")
-    )
-    ends = first_and_latest_by_key(b, "business_id", list(LINE_ORDER), "address")
-    out = stats.filter(F.col("n_addresses") >= 2).join(ends, "business_id", "inner")
-    return out.select(
-        "business_id",
-        "n_lines",
-        "n_addresses",
-        F.col("first_address").alias("first_address"),
-        F.col("last_address").alias("last_address"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("address").alias("n_addresses"),
+        F.min(packed)["v"].alias("first_address"),
+        F.max(packed)["v"].alias("last_address"),
     )
+    return stats.filter(F.col("n_addresses") >= 2)
 
 
 def orphan_reviews(dump: DataFrame, business_lines: DataFrame) -> DataFrame:
