@@ -1,10 +1,11 @@
 """A business dimension table kept current by merging batches of side-file lines.
 
-The table is a folder of versions: ``versions/n=<k>`` holds the whole table after the k-th merge and
-``commits/n=<k>`` marks that version complete. A merge reads the latest committed version, folds in
-the batch's latest line per business, writes the next version and only then writes its commit
-marker. A merge that stopped before its marker left an uncommitted version, which readers ignore and
-the next merge overwrites; so a restart neither loses nor doubles rows.
+The table is a folder of versions: every merge writes the whole table to a new folder
+``versions/<k>-<id>`` and only then writes the commit marker ``commits/<k>`` naming that folder.
+Readers use the folder named by the highest marker. A merge that stopped before its marker left a
+folder no marker names, which is never read; the next merge writes a fresh folder for the same
+version, so a restart neither loses nor doubles rows and nothing is overwritten. Two merges racing
+for one version cannot both commit: the marker is written only if it does not exist yet.
 
 Each row is the last line of its business by (file_name, line_no), so merging the same lines again,
 or lines at or before a business's merged position, changes nothing, and any grouping of the side
@@ -13,6 +14,8 @@ file into batches ends in the same table as ``latest_business_address`` over the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,20 +35,30 @@ def _commits(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/commits"
 
 
+def _latest_commit(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    if not path_exists(spark, _commits(table_dir)):
+        return 0, None
+    parts = F.split(F.col("value"), "\t")
+    latest = (
+        spark.read.option("recursiveFileLookup", "true").text(_commits(table_dir))
+        .select(F.get(parts, 0).cast("int").alias("version"), F.get(parts, 1).alias("folder"))
+        .orderBy(F.col("version").desc())
+        .first()
+    )
+    return (0, None) if latest is None else (int(latest["version"]), latest["folder"])
+
+
 def committed_version(spark: SparkSession, table_dir: str) -> int:
     """Number of the latest committed version, 0 for a table with none."""
-    if not path_exists(spark, _commits(table_dir)):
-        return 0
-    row = spark.read.text(_commits(table_dir)).agg(F.max(F.col("value").cast("int")).alias("v")).first()
-    return int(row["v"] or 0)
+    return _latest_commit(spark, table_dir)[0]
 
 
 def read_business_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table as of its latest committed version (empty before the first merge)."""
-    version = committed_version(spark, table_dir)
+    version, folder = _latest_commit(spark, table_dir)
     if version == 0:
         return spark.createDataFrame([], SCHEMA)
-    return spark.read.parquet(f"{_versions(table_dir)}/n={version:08d}").select(*COLUMNS)
+    return spark.read.parquet(f"{_versions(table_dir)}/{folder}").select(*COLUMNS)
 
 
 def merge_business_lines(spark: SparkSession, table_dir: str, business_lines: DataFrame) -> int:
@@ -55,7 +68,8 @@ def merge_business_lines(spark: SparkSession, table_dir: str, business_lines: Da
     incoming = latest_business_address(business_lines).select(*COLUMNS)
     merged = latest_by_key(current.unionByName(incoming), "business_id", list(LINE_ORDER)).select(*COLUMNS)
     target = version + 1
-    merged.write.mode("overwrite").parquet(f"{_versions(table_dir)}/n={target:08d}")
-    marker = spark.createDataFrame([(str(target),)], "value STRING").coalesce(1)
-    marker.write.mode("overwrite").text(f"{_commits(table_dir)}/n={target:08d}")
+    folder = f"{target:08d}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(f"{_versions(table_dir)}/{folder}")
+    marker = spark.createDataFrame([(f"{target}\t{folder}",)], "value STRING").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{_commits(table_dir)}/{target:08d}")
     return target

@@ -1,15 +1,17 @@
 """Restartable sinks for streaming jobs.
 
-* :func:`start_update_log` writes the rows a running aggregate changed in each micro-batch to
-  ``<output>/batch_id=<n>``. A micro-batch that is replayed after a failure overwrites its own
-  folder with the same rows, so the log never holds a batch twice; the current value of every key
-  is its row from the highest batch id (:func:`read_update_log`).
+* :func:`start_update_log` writes the rows a running aggregate changed in each micro-batch to a
+  new folder ``<output>/batch_id=<n>/attempt=<id>``. A micro-batch replayed after a failure writes
+  a second attempt holding the same rows (Spark replays a batch over the same input and state), so
+  the current value of every key, its row from the highest batch id (:func:`read_update_log`), is
+  the same whichever attempt it is read from. Nothing is ever overwritten or deleted.
 * :func:`start_append` uses Spark's file sink, whose commit log in the output folder makes every
   micro-batch appear exactly once, even after a restart.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlake.operators.aggregates import latest_by_key
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -38,7 +41,7 @@ def start_update_log(
     out = output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{out}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if name:
@@ -48,7 +51,7 @@ def start_update_log(
 
 def read_update_log(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current row of every key: its row from the latest micro-batch that changed it."""
-    log = spark.read.parquet(output_dir)
+    log = spark.read.parquet(output_dir).drop(ATTEMPT_COLUMN)
     return latest_by_key(log, list(keys), [BATCH_COLUMN]).drop(BATCH_COLUMN)
 
 

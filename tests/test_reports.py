@@ -78,7 +78,7 @@ def test_dimension_ignores_uncommitted_version(spark, tmp_path):
     dimension.merge_business_lines(spark, table, first)
     # A merge that stopped after writing its version but before its commit marker.
     stray = spark.createDataFrame([("b9", "Z", "", "", "f9", 1)], dimension.SCHEMA)
-    stray.write.parquet(f"{table}/versions/n={2:08d}")
+    stray.write.parquet(f"{table}/versions/{2:08d}-stopped")
     assert [r["business_id"] for r in dimension.read_business_table(spark, table).collect()] == ["b1"]
     second = spark.createDataFrame([("f2", 1, business("b2", "B"))], first.schema)
     assert dimension.merge_business_lines(spark, table, second) == 2
