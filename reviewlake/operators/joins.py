@@ -43,14 +43,17 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["b"])
 
 
+def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``side`` is measured under both broadcast bounds."""
+    rows, size = measure(side)
+    return rows <= max_rows and size <= max_bytes
+
+
 def checked_broadcast(
     side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
     """``side`` marked for broadcast when it is measured under both bounds, else ``side`` unchanged."""
-    rows, size = measure(side)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(side)
-    return side
+    return F.broadcast(side) if fits_broadcast(side, max_rows, max_bytes) else side
 
 
 def _side(side: DataFrame, broadcast: bool | None) -> DataFrame:

@@ -164,3 +164,19 @@ def test_repeated_lines_and_dedup(spark):
     assert [tuple(r) for r in records.repeated_lines(dump).collect()] == [("x", 3, 2)]
     once = records.dedup_dump_lines(dump)
     assert once.count() == 5 and records.dedup_dump_lines(once).count() == 5
+
+
+def test_repeated_lines_same_with_and_without_hash_prefilter(spark, data_root):
+    from reviewlake.sources import tables
+
+    dump = tables.dump_lines(spark, f"{data_root}/odd")
+    assert rows(records.repeated_lines(dump, prefilter=True)) == rows(records.repeated_lines(dump, prefilter=False))
+
+
+def test_dedup_same_with_and_without_position_prefilter(spark, data_root):
+    from reviewlake.sources import tables
+
+    dump = tables.dump_lines(spark, f"{data_root}/odd")
+    once = records.dedup_dump_lines(dump, prefilter=True)
+    assert rows(once) == rows(records.dedup_dump_lines(dump, prefilter=False))
+    assert rows(records.dedup_dump_lines(once)) == rows(once)
