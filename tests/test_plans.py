@@ -63,3 +63,12 @@ def test_scans_read_only_needed_columns(spark, tables_dir):
 def test_no_python_evaluation(spark, tables_dir, run):
     text = plan(run(spark, tables_dir))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_lookup_join_broadcasts_measured_side(spark):
+    from reviewlake.operators import joins
+
+    facts = spark.range(1000).selectExpr("cast(id % 7 as string) AS business_id", "id")
+    side = spark.createDataFrame([("1", "a"), ("2", "b")], "business_id STRING, address STRING")
+    text = plan(joins.lookup_join(facts, side, "business_id", broadcast=True))
+    assert "BroadcastHashJoin" in text
