@@ -115,6 +115,10 @@ def daily_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.daily_review_counts(tables.dump_lines(spark, tables_dir))
 
 
+def monthly_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.monthly_business_ratings(tables.dump_lines(spark, tables_dir))
+
+
 def approx_reviewers_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.approx_reviewers_per_business(tables.dump_lines(spark, tables_dir))
 

@@ -66,12 +66,3 @@ def latest_by_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[str]
         *[F.col(f"_latest.{c}").alias(c) for c in payload],
         *[F.col(f"_latest.o{i}").alias(c) for i, c in enumerate(order)],
     )
-
-
-def first_and_latest_by_key(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], col: str) -> DataFrame:
-    """Per key: ``first_<col>`` of the earliest row and ``last_<col>`` of the latest row by ``order``."""
-    key_cols = _keys(keys)
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.col(col).alias("v"))
-    return df.groupBy(*key_cols).agg(
-        F.min(packed)["v"].alias(f"first_{col}"), F.max(packed)["v"].alias(f"last_{col}")
-    )

@@ -106,6 +106,21 @@ def daily_review_counts(dump: DataFrame) -> DataFrame:
     return count_by(rec.review_rows(dump).select("review_date"), "review_date", "n_reviews")
 
 
+def monthly_business_ratings(dump: DataFrame) -> DataFrame:
+    """``business_id, review_month, n_reviews, avg_stars``: review rows and mean stars (double) per
+    business and calendar month of the review date, to follow how a business's rating moves.
+
+    ``review_month`` is the first day of the month; rows without a valid date are left out. One
+    partial aggregate per (business, month), so a business with a large share of reviews is combined
+    per partition before the shuffle.
+    """
+    reviews = rec.review_rows(dump).select("business_id", "review_date", "stars").filter(F.col("review_date").isNotNull())
+    monthly = reviews.withColumn("review_month", F.trunc("review_date", "month"))
+    return monthly.groupBy("business_id", "review_month").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg(F.col("stars").cast("double")).alias("avg_stars")
+    )
+
+
 def approx_reviewers_per_business(dump: DataFrame) -> DataFrame:
     """``business_id, n_users_est``: HyperLogLog estimate of distinct user ids per business.
 
@@ -182,3 +197,8 @@ TAGGED_UNION_SQL = with_ctes(DUMP_FIELDS, REVIEWS, MEANS, BUSINESS_FIELDS, LABEL
     "SELECT business_id AS join_key, 'A' AS source, CAST(avg_stars AS VARCHAR) AS payload FROM means "
     "UNION ALL SELECT business_id AS join_key, 'B' AS source, label AS payload FROM labels"
 )
+
+MONTHLY_BUSINESS_RATINGS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + (
+    "SELECT business_id, CAST(date_trunc('month', review_date) AS DATE) AS review_month, count(*) AS n_reviews, "
+    "avg(CAST(stars AS DOUBLE)) AS avg_stars FROM reviews WHERE review_date IS NOT NULL GROUP BY business_id, review_month"
+)

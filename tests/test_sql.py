@@ -33,6 +33,7 @@ CASES = {
     "star_histogram": (jobs.star_histogram, ratings.STAR_HISTOGRAM_SQL),
     "daily_review_counts": (jobs.daily_review_counts, ratings.DAILY_REVIEW_COUNTS_SQL),
     "tagged_union": (jobs.tagged_union, ratings.TAGGED_UNION_SQL),
+    "monthly_business_ratings": (jobs.monthly_business_ratings, ratings.MONTHLY_BUSINESS_RATINGS_SQL),
     "latest_business_address": (jobs.latest_business_address, businesses.LATEST_BUSINESS_ADDRESS_SQL),
     "address_change_history": (jobs.address_change_history, businesses.ADDRESS_CHANGE_HISTORY_SQL),
     "orphan_reviews": (jobs.orphan_reviews, businesses.ORPHAN_REVIEWS_SQL),
