@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from reviewlake.sources.paths import checkpoint_root
+
 # Bounds for a side table that is copied to every executor.
 DEFAULT_BROADCAST_ROWS = 5_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -49,6 +51,18 @@ def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_
     return rows <= max_rows and size <= max_bytes
 
 
+def small_side(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame | None:
+    """``side`` computed once and marked for broadcast when it measures under both bounds, else None.
+
+    The side is written to the session's checkpoint folder first (``DataFrame.checkpoint``), so
+    measuring it and joining with it read the written copy instead of recomputing it from its
+    sources, and the join's lineage no longer reaches back through the side's plan.
+    """
+    checkpoint_root(side.sparkSession)
+    written = side.checkpoint(eager=True)
+    return F.broadcast(written) if fits_broadcast(written, max_rows, max_bytes) else None
+
+
 def checked_broadcast(
     side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:

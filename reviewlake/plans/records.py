@@ -9,7 +9,7 @@ from reviewlake.functions.fields import COMPLETE_FIELDS, n_fields
 from reviewlake.functions.numbers import valid_number
 from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.filters import containing
-from reviewlake.operators.joins import fits_broadcast
+from reviewlake.operators.joins import small_side
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, NUMBER_PATTERN, REVIEWS, ctl_trim, date_of, split_fields as sql_split_fields, with_ctes
 
@@ -83,8 +83,9 @@ def repeated_lines(dump: DataFrame, prefilter: bool = True) -> DataFrame:
     if prefilter:
         hashed = lines.withColumn("_h", F.xxhash64("value"))
         candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
-        if fits_broadcast(candidates):
-            lines = hashed.join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
+        side = small_side(candidates)
+        if side is not None:
+            lines = hashed.join(side, "_h", "left_semi").drop("_h")
     counts = lines.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file_name", "line_no").alias("n_positions")
     )
@@ -124,8 +125,8 @@ def dedup_dump_lines(dump: DataFrame, prefilter: bool = True) -> DataFrame:
     cols = ["file_name", "line_no", "landed_at", "value"]
     if prefilter:
         repeated = dump.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(*keys)
-        if fits_broadcast(repeated):
-            side = F.broadcast(repeated)
+        side = small_side(repeated)
+        if side is not None:
             once = dump.join(side, keys, "left_anti")
             copies = dump.join(side, keys, "left_semi").dropDuplicates(keys)
             return once.select(*cols).unionByName(copies.select(*cols))
