@@ -51,15 +51,16 @@ def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_
     return rows <= max_rows and size <= max_bytes
 
 
-def small_side(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame | None:
-    """``side`` computed once and marked for broadcast when it measures under both bounds, else None.
-
-    The side is written to the session's checkpoint folder first (``DataFrame.checkpoint``), so
-    measuring it and joining with it read the written copy instead of recomputing it from its
-    sources, and the join's lineage no longer reaches back through the side's plan.
-    """
+def materialize(side: DataFrame) -> DataFrame:
+    """``side`` written once to the session's checkpoint folder (``DataFrame.checkpoint``), so that
+    measuring it and joining with it read the written copy instead of recomputing its plan."""
     checkpoint_root(side.sparkSession)
-    written = side.checkpoint(eager=True)
+    return side.checkpoint(eager=True)
+
+
+def small_side(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame | None:
+    """``side`` computed once and marked for broadcast when it measures under both bounds, else None."""
+    written = materialize(side)
     return F.broadcast(written) if fits_broadcast(written, max_rows, max_bytes) else None
 
 
@@ -71,9 +72,12 @@ def checked_broadcast(
 
 
 def _side(side: DataFrame, broadcast: bool | None) -> DataFrame:
-    if broadcast is None:
+    """``None`` leaves the choice to Spark; ``True`` computes the side once and broadcasts it when it
+    measures small, else joins with the written copy by shuffle; ``False`` never broadcasts."""
+    if not broadcast:
         return side
-    return checked_broadcast(side) if broadcast else side
+    written = materialize(side)
+    return F.broadcast(written) if fits_broadcast(written) else written
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
