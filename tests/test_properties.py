@@ -65,3 +65,21 @@ def test_word_count_independent_of_partitions(spark, values, partitions):
     many = {r["word"]: r["n"] for r in words.word_count(df.repartition(partitions)).collect()}
     assert one == many
     assert sum(one.values()) == sum(0 if v.rstrip(" ") == "" and v != "" else len((v.rstrip(" ") or "").split(" ")) for v in values)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.text(alphabet="ab :-_é", max_size=6), st.floats(min_value=0.5, max_value=5.0, width=32)),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_key_value_report_round_trip(spark, tmp_path_factory, pairs):
+    from reviewlake.sources.reports import read_key_values, write_key_values
+
+    path = str(tmp_path_factory.mktemp("report") / "out")
+    df = spark.createDataFrame(pairs, "k STRING, v FLOAT")
+    write_key_values(df, path, "k", "v")
+    back = Counter((r["key"], float(np.float32(r["value"]))) for r in read_key_values(spark, path).collect())
+    assert back == Counter((k, float(np.float32(v))) for k, v in pairs)
