@@ -1,6 +1,13 @@
-"""Command-line runner: run one query over a folder of Parquet tables and write its output.
+"""Command-line runner: run one query and write its output.
 
-    python -m reviewlake QUERY TABLES_DIR OUTPUT [--work FOLDER]
+    python -m reviewlake tables QUERY TABLES_DIR OUTPUT [--work FOLDER]
+    python -m reviewlake text QUERY OUTPUT INPUT [INPUT ...] [--work FOLDER]
+
+``tables`` reads ``<TABLES_DIR>/<table>.parquet``. ``text`` runs the core programs straight on
+``::`` text files or folders: ``word_count`` (text), ``entity_counts``, ``businesses_by_address``,
+``top_rated`` and ``ratings_ranked`` (dump), ``top_rated_details`` (dump, businesses) and
+``reviews_in_area`` and ``reviews_by_address`` (businesses, reviews). Business files given to
+``reviews_by_address`` are read in the order given, line by line, so the last line of a business wins.
 
 Report queries write ``key<TAB>value`` text lines: sorted by key for listings and counts, in rank
 order for rankings. Every other query writes a Parquet table. An existing OUTPUT folder is refused.
@@ -17,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import jobs
 from reviewlake.operators.ordering import sort_by_key
-from reviewlake.plans import reports
-from reviewlake.sources import tables
+from reviewlake.plans import areas, ratings, records, reports, words
+from reviewlake.sources import tables, text
 from reviewlake.sources.reports import write_key_values
 
 # Queries delivered as key-sorted text reports: query -> (key column, value column).
@@ -65,12 +72,66 @@ def write_output(spark: SparkSession, name: str, tables_dir: str, output: str, w
         df.write.mode("errorifexists").parquet(output)
 
 
+# Core programs on text files: query -> number of inputs.
+TEXT_INPUTS = {
+    "word_count": 1,
+    "entity_counts": 1,
+    "businesses_by_address": 1,
+    "top_rated": 1,
+    "ratings_ranked": 1,
+    "top_rated_details": 2,
+    "reviews_in_area": 2,
+    "reviews_by_address": 2,
+}
+
+
+def write_text_output(spark: SparkSession, name: str, inputs: list[str], output: str, work: str | None = None) -> None:
+    """Run a core program on text files and write its report."""
+    if len(inputs) != TEXT_INPUTS[name]:
+        raise ValueError(f"{name} takes {TEXT_INPUTS[name]} input path(s)")
+    first = text.read_lines(spark, inputs[0])
+    if name == "top_rated_details":
+        reports.resumable_top_rated_details(
+            spark, first, text.read_lines(spark, inputs[1]), work or output.rstrip("/") + "-intermediate", output=output
+        )
+        return
+    if name == "reviews_by_address":
+        df = areas.reviews_by_address(text.read_lines(spark, inputs[1]), text.read_ordered(spark, [inputs[0]]), order=["pos"])
+    elif name == "reviews_in_area":
+        df = areas.reviews_in_area(text.read_lines(spark, inputs[1]), first)
+    else:
+        run = {
+            "word_count": words.word_count,
+            "entity_counts": records.entity_counts,
+            "businesses_by_address": records.businesses_by_address,
+            "top_rated": ratings.top_rated,
+            "ratings_ranked": ratings.ratings_ranked,
+        }[name]
+        df = run(first)
+    if name in SORTED_REPORTS:
+        key, value = SORTED_REPORTS[name]
+        write_key_values(sort_by_key(df, key), output, key, value)
+    else:
+        key, value = RANKED_REPORTS[name]
+        write_key_values(df, output, key, value)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reviewlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("query", choices=available_queries())
-    parser.add_argument("tables_dir")
-    parser.add_argument("output")
-    parser.add_argument("--work", default=None)
+    modes = parser.add_subparsers(dest="mode", required=True)
+    on_tables = modes.add_parser("tables", help="run a query over a folder of Parquet tables")
+    on_tables.add_argument("query", choices=available_queries())
+    on_tables.add_argument("tables_dir")
+    on_tables.add_argument("output")
+    on_tables.add_argument("--work", default=None)
+    on_text = modes.add_parser("text", help="run a core program on text files")
+    on_text.add_argument("query", choices=sorted(TEXT_INPUTS))
+    on_text.add_argument("output")
+    on_text.add_argument("inputs", nargs="+")
+    on_text.add_argument("--work", default=None)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reviewlake-{args.query}").getOrCreate()
-    write_output(spark, args.query, args.tables_dir, args.output, args.work)
+    if args.mode == "tables":
+        write_output(spark, args.query, args.tables_dir, args.output, args.work)
+    else:
+        write_text_output(spark, args.query, args.inputs, args.output, args.work)

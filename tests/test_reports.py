@@ -102,3 +102,39 @@ def test_cli_writes_sorted_report_and_refuses_existing(spark, data_root, tmp_pat
     typed = fresh(tmp_path)
     cli.write_output(spark, "typed_reviews", tables_dir, typed)
     assert spark.read.parquet(typed).count() > 0
+
+
+def test_text_mode_matches_table_mode(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from reviewlake import cli
+    from reviewlake.sources import tables
+
+    tables_dir = f"{data_root}/sf0.001"
+
+    def as_text(df):
+        path = fresh(tmp_path)
+        df.orderBy("file_name", "line_no").select("value").coalesce(1).write.text(path)
+        return path
+
+    dump = as_text(tables.dump_lines(spark, tables_dir))
+    side = as_text(tables.business_file(spark, tables_dir))
+    extract = as_text(tables.review_file(spark, tables_dir))
+    text_lines = as_text(tables.text_lines(spark, tables_dir))
+    cases = {
+        "word_count": [text_lines],
+        "entity_counts": [dump],
+        "businesses_by_address": [dump],
+        "ratings_ranked": [dump],
+        "top_rated_details": [dump, side],
+        "reviews_in_area": [side, extract],
+        "reviews_by_address": [side, extract],
+    }
+    for name, inputs in cases.items():
+        from_text, from_tables = fresh(tmp_path), fresh(tmp_path)
+        cli.write_text_output(spark, name, inputs, from_text)
+        cli.write_output(spark, name, tables_dir, from_tables)
+        got = [r["value"] for r in spark.read.text(from_text).collect()]
+        want = [r["value"] for r in spark.read.text(from_tables).collect()]
+        assert sorted(got) == sorted(want), name
+    assert spark.read.text(from_text).filter(F.col("value") == "").count() == 0
