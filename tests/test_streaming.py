@@ -120,3 +120,26 @@ def test_word_count_and_area_matches_equal_batch(spark, work):
     review_land.add(r2)
     run_to_end(sj.start_reviews_in_area(ss.landed_lines(spark, review_land.glob, 1), side, f"{work}/area", f"{work}/ck2"))
     assert rows(sj.read_appended(spark, f"{work}/area")) == rows(areas.reviews_in_area(r1.unionByName(r2), side))
+
+
+def test_stop_mid_stream_then_restart(spark, work):
+    import time
+
+    land = Landing(spark, work)
+    files = [dump_file(spark, f"d/{i}", f"2024-01-0{i + 1}", [review(f"b{i % 2}", str(1 + i % 5)) for _ in range(3)]) for i in range(5)]
+    for f in files:
+        land.add(f)
+    out, ck = f"{work}/ratings", f"{work}/ck"
+    query = sj.start_ratings(ss.landed_dump(spark, land.glob, 1), out, ck, available_now=False, interval="100 milliseconds")
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 1) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    run_to_end(sj.start_ratings(ss.landed_dump(spark, land.glob, 1), out, ck))
+    everything = files[0]
+    for f in files[1:]:
+        everything = everything.unionByName(f)
+    got = {r["business_id"]: (r["n_reviews"], r["avg_stars"]) for r in sj.read_ratings(spark, out).collect()}
+    want = {r["business_id"]: r["avg_stars"] for r in ratings.ratings_ranked(everything).collect()}
+    assert {k: v[1] for k, v in got.items()} == want
+    assert sum(v[0] for v in got.values()) == 15
