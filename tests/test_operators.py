@@ -76,3 +76,22 @@ def test_reviews_by_address_from_text_files(spark, tmp_path):
     reviews = text.read_lines(spark, write_text(tmp_path / "r.txt", [review("b1", "5", user_id="u1"), review("b2", "4", user_id="u2")]))
     got = [tuple(r) for r in areas.reviews_by_address(reviews, side, order=["pos"]).collect()]
     assert got == [("u2", "good food")]
+
+
+def test_salted_join_equals_plain_join_on_a_hot_key(spark):
+    facts = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 'other' || cast(id AS string) ELSE 'hot' END AS k", "id")
+    side = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("other3", "c"), ("none", "d")], "k STRING, v STRING")
+    salted = joins.salted_join(facts, side, "k", salts=8, hot_share=0.1, salt_by=["id"])
+    plain = facts.join(side, "k", "inner")
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.select(*salted.columns).collect())
+    per_salt = facts.filter("k = 'hot'").selectExpr("pmod(xxhash64(id), 8) AS s").groupBy("s").count().count()
+    assert per_salt == 8
+
+
+def test_skew_safe_join_salts_only_a_large_side(spark):
+    facts = spark.range(600).selectExpr("CASE WHEN id % 3 = 0 THEN 'x' ELSE 'hot' END AS k", "id")
+    side = spark.createDataFrame([("hot", "a"), ("x", "b")], "k STRING, v STRING")
+    small = joins.skew_safe_join(facts, side, "k", salt_by=["id"])
+    large = joins.skew_safe_join(facts, side, "k", salt_by=["id"], hot_share=0.1, max_rows=1)
+    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.select(*small.columns).collect())
+    assert small.count() == 600
