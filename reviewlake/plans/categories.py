@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.functions.categories import comma_to_pipe as comma_to_pipe_column
 from reviewlake.functions.categories import register_comma_to_pipe
