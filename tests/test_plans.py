@@ -10,10 +10,10 @@ import pytest
 from reviewlake import jobs
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -72,3 +72,9 @@ def test_lookup_join_broadcasts_measured_side(spark):
     side = spark.createDataFrame([("1", "a"), ("2", "b")], "business_id STRING, address STRING")
     text = plan(joins.lookup_join(facts, side, "business_id", broadcast=True))
     assert "BroadcastHashJoin" in text
+
+
+def test_each_line_is_split_once(spark, tables_dir):
+    for run in (jobs.review_counts_by_business, jobs.top_rated, jobs.typed_reviews, jobs.incomplete_dump_lines, jobs.load_audit_by_file):
+        physical = plan(run(spark, tables_dir), mode="simple")
+        assert physical.count("split(") == 1, run.__name__
