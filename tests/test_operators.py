@@ -95,3 +95,21 @@ def test_skew_safe_join_salts_only_a_large_side(spark):
     large = joins.skew_safe_join(facts, side, "k", salt_by=["id"], hot_share=0.1, max_rows=1)
     assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.select(*small.columns).collect())
     assert small.count() == 600
+
+
+def test_counts_distinct_semi_and_anti_joins(spark):
+    facts = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "k STRING, v INT")
+    side = spark.createDataFrame([("a",), ("a",), (None,)], "k STRING")
+    assert {r["k"]: r["n"] for r in aggregates.count_by(facts, "k").collect()} == {"a": 2, "b": 1, None: 1}
+    assert aggregates.distinct_rows(facts, ["k", "v"]).count() == 3
+    semi = joins.broadcast_semi_join(facts, side, "k")
+    assert sorted(tuple(r) for r in semi.collect()) == [("a", 1), ("a", 1)]  # repeated side keys do not multiply facts
+    anti = joins.anti_join(facts, side, "k")
+    assert sorted((r["k"] or "", r["v"]) for r in anti.collect()) == [("", 3), ("b", 2)]  # a null key never matches
+
+
+def test_latest_by_key_last_position_wins(spark):
+    rows = [("b1", "f1", 2, "x"), ("b1", "f2", 1, "y"), ("b1", "f1", 9, "z"), ("b2", "f1", 1, "w")]
+    df = spark.createDataFrame(rows, "k STRING, file_name STRING, line_no BIGINT, v STRING")
+    got = {r["k"]: (r["v"], r["file_name"], r["line_no"]) for r in aggregates.latest_by_key(df, "k", ["file_name", "line_no"]).collect()}
+    assert got == {"b1": ("y", "f2", 1), "b2": ("w", "f1", 1)}
