@@ -69,3 +69,15 @@ def test_star_model_predicts_every_extract_line_and_is_not_worse_than_guessing(s
     assert out.filter(~F.col("predicted_stars").between(1, 5)).count() == 0
     score = prediction.held_out_accuracy(rec.review_rows(tables.dump_lines(spark, tables_dir)))
     assert score["n_test"] > 0 and score["accuracy"] >= score["baseline"] - 0.02
+
+
+def test_full_sample_equals_exact_means(spark, tables_dir):
+    import numpy as np
+
+    from reviewlake.plans import ratings
+
+    dump = tables.dump_lines(spark, tables_dir)
+    full = {r["business_id"]: r["avg_stars_est"] for r in ratings.sampled_top_rated(dump, fraction=1.0).collect()}
+    exact = {r["business_id"]: r["avg_stars"] for r in ratings.ratings_ranked(dump).collect()}
+    assert full.keys() == exact.keys()
+    assert all(float(np.float32(full[b])) == exact[b] for b in exact)
