@@ -6,11 +6,28 @@ Each function takes ``(spark, tables_dir)`` and reads ``<tables_dir>/<table>.par
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlake.llm import ngram_join
+from reviewlake.llm import mixing, ngram_join, sharding
 from reviewlake.sources.tables import read_table
 
+MIX_WEIGHTS = (5, 2, 1)
+
 
 def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word runs, by links and chains of links."""
     return ngram_join.similar_groups(read_table(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where 40 equal shards hold each document, and where it would lie with one shard more."""
+    docs = read_table(spark, tables_dir, "documents")
+    return sharding.shard_manifest(docs, sharding.even_tree(40), sharding.even_tree(41))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources at weights 5, 2, 1 in turn takes."""
+    plan = mixing.mixing_plan(read_table(spark, tables_dir, "documents"), MIX_WEIGHTS)
+    return plan.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
+    )
