@@ -5,13 +5,22 @@ Each function takes ``(spark, tables_dir)`` and reads ``<tables_dir>/<table>.par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import mixing, ngram_join, sharding
+from reviewlake.llm import fingerprints, mixing, ngram_join, sharding, token_counts, toxicity
 from reviewlake.sources.tables import read_table
 
 MIX_WEIGHTS = (5, 2, 1)
+CONTEXT_TOKENS = 2048
+TOXIC_FROM = 0.3
+
+
+def _held_out(parts: int) -> Column:
+    """One of ``parts`` equal folds of the documents, by a checksum of their ids, is kept out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 2
 
 
 def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +40,28 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether it is longer than a context of ``CONTEXT_TOKENS``."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.token_counts(read_table(spark, tables_dir, "documents"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and how they respond to an edit of the last quarter."""
+    return fingerprints.edit_report(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of each document, by a classifier that a quarter of the labels is kept from."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = toxicity.train(docs, labels.filter(~_held_out(4)))
+    scored = toxicity.with_scores(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        _held_out(4).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
