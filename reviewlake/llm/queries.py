@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import fingerprints, mixing, ngram_join, sharding, token_counts, toxicity
+from reviewlake.llm import (
+    conversations,
+    decontamination,
+    fingerprints,
+    mixing,
+    ngram_join,
+    repeated_runs,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from reviewlake.sources.tables import read_table
 
 MIX_WEIGHTS = (5, 2, 1)
@@ -65,3 +75,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least 80% of the five-word runs of a benchmark item, with the item."""
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def rendered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All conversations as chat text, each once and in its longest logged form."""
+    return conversations.rendered(read_table(spark, tables_dir, "conversations"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the line runs of 50 words or more that an earlier document or line has."""
+    docs = repeated_runs.without_repeats(read_table(spark, tables_dir, "documents"))
+    return docs.select("doc_id", "text", "removed_lines")
