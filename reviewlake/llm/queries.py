@@ -14,6 +14,7 @@ from reviewlake.llm import (
     conversations,
     decontamination,
     fingerprints,
+    language_model,
     mixing,
     ngram_join,
     repeated_runs,
@@ -91,3 +92,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """All documents without the line runs of 50 words or more that an earlier document or line has."""
     docs = repeated_runs.without_repeats(read_table(spark, tables_dir, "documents"))
     return docs.select("doc_id", "text", "removed_lines")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents by a language model that a seventh of them is kept from."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_model.train(docs.filter(~_held_out(7)))
+    return language_model.scores(docs, model).select(
+        "doc_id",
+        _held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
