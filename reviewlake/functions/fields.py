@@ -64,7 +64,7 @@ def head_fields(value: Column | str, sep: str = RECORD_SEPARATOR, width: int = C
 def head_is_complete(head: Column | str, sep: str = RECORD_SEPARATOR, width: int = COMPLETE_FIELDS) -> Column:
     """The width guard on :func:`head_fields`: all ``width`` pieces exist and the rest is not only separators."""
     h = as_column(head)
-    only_separators = F.regexp_like(F.get(h, width - 1), F.lit(f"^(?:{_java_quote(sep)})*$"))
+    only_separators = F.regexp_like(F.get(h, width - 1), F.lit(f"^(?:{_java_quote(sep)})*\\z"))
     return (F.size(h) == width) & ~only_separators
 
 

@@ -10,9 +10,9 @@ from reviewlake.functions.text import trim_control
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent. 'NaN', 'Infinity', '4,5' and the empty text are not numbers.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def valid_number(c: Column | str) -> Column:

@@ -146,6 +146,16 @@ def reviews_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.reviews_per_user(tables.dump_lines(spark, tables_dir))
 
 
+def reviewer_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, month, n_reviews``: review rows per user and month of the review date. Reads dump_lines."""
+    return ratings.reviewer_activity_by_month(tables.dump_lines(spark, tables_dir))
+
+
+def word_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, n_reviews, avg_stars``: mean stars of the reviews that use each word. Reads dump_lines."""
+    return words.word_ratings(tables.dump_lines(spark, tables_dir))
+
+
 def star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``business_id, stars, n``: review rows per business and parsed star value. Reads dump_lines."""
     return ratings.star_histogram(tables.dump_lines(spark, tables_dir))
@@ -288,3 +298,8 @@ def business_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 def star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains on the dump's review rows, predicts the review extract's stars."""
     return prediction.star_prediction(tables.dump_lines(spark, tables_dir), tables.review_file(spark, tables_dir))
+
+
+def star_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy and confusion counts of the star classifier. Reads opinion_lines."""
+    return prediction.star_model_evaluation(tables.read_table(spark, tables_dir, "opinion_lines"))

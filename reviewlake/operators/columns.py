@@ -28,9 +28,8 @@ def project_fields(df: DataFrame, positions: Mapping[str, int], fields: str = "f
     if malformed != "fail":
         raise ValueError("malformed must be 'fail', 'drop' or 'null'")
     check = F.when(short, F.raise_error(F.concat(F.lit(f"record has fewer than {needed} fields: "), F.to_json(F.col(fields)))))
-    first = next(iter(positions))
-    guarded = [F.coalesce(check.cast("string"), field(fields, positions[first])).alias(first)] + cols[1:]
-    return df.select(*guarded)
+    # A filter is kept whichever columns are read later.
+    return df.filter(F.coalesce(check.cast("boolean"), F.lit(True))).select(*cols)
 
 
 def tokenize(df: DataFrame, col: str, name: str = "word") -> DataFrame:

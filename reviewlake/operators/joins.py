@@ -58,12 +58,6 @@ def materialize(side: DataFrame) -> DataFrame:
     return side.checkpoint(eager=True)
 
 
-def small_side(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame | None:
-    """``side`` computed once and marked for broadcast when it measures under both bounds, else None."""
-    written = materialize(side)
-    return F.broadcast(written) if fits_broadcast(written, max_rows, max_bytes) else None
-
-
 def checked_broadcast(
     side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
@@ -113,57 +107,3 @@ def lookup_join(
     keeps at most one row.
     """
     return facts.join(_side(side, broadcast), on, "inner")
-
-
-
-def salted_join(
-    facts: DataFrame,
-    side: DataFrame,
-    on: str,
-    salts: int = 32,
-    hot_share: float = 0.01,
-    salt_by: Sequence[str] | None = None,
-) -> DataFrame:
-    """Inner equi-join that spreads hot keys of ``facts`` over ``salts`` shuffle partitions.
-
-    A key is hot when it holds more than ``hot_share`` of the fact rows, so there are at most
-    ``1 / hot_share`` of them; they are found with one partial-aggregated count and broadcast. Fact
-    rows of a hot key get a salt from a hash of ``salt_by`` (default: all fact columns), which is the
-    same on a retried task; side rows of a hot key are repeated once per salt. Other keys keep salt 0
-    and join as usual. Every pair per key appears exactly once, as in a plain inner join.
-    """
-    if salts < 1 or not 0 < hot_share < 1:
-        raise ValueError("salts must be positive and hot_share in (0, 1)")
-    counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total")).first()["total"]
-    hot = materialize(counts.filter(F.col("_n") > F.lit(hot_share * total)).select(on, F.lit(True).alias("_hot")))
-    hot = F.broadcast(hot)
-    salt_cols = list(salt_by) if salt_by is not None else facts.columns
-    salted_facts = facts.join(hot, on, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)).cast("long")
-    ).drop("_hot")
-    salted_side = side.join(hot, on, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(F.array(F.lit(0).cast("long")))),
-    ).drop("_hot")
-    return salted_facts.join(salted_side, [on, "_salt"], "inner").drop("_salt")
-
-
-def skew_safe_join(
-    facts: DataFrame,
-    side: DataFrame,
-    on: str,
-    salt_by: Sequence[str] | None = None,
-    salts: int = 32,
-    hot_share: float = 0.01,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """Inner equi-join of a large fact table with a side table whose keys may be very uneven.
-
-    When the side measures under the broadcast bounds it is broadcast, so no fact row is shuffled
-    and a hot key costs nothing extra; otherwise the join is salted (:func:`salted_join`).
-    """
-    if fits_broadcast(side, max_rows, max_bytes):
-        return facts.join(F.broadcast(side), on, "inner")
-    return salted_join(facts, side, on, salts=salts, hot_share=hot_share, salt_by=salt_by)

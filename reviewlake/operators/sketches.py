@@ -20,9 +20,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
-    """Estimated number of distinct non-null values (HyperLogLog sketch), as a double."""
+    """Estimated number of distinct non-null values (HyperLogLog sketch), as a double.
+
+    The sketch skips empty strings, so it is given a hash of each value: an empty one counts too."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)).cast("double")
 
 
 def approx_top(col: Column | str, k: int, max_items: int = FREQUENT_ITEMS) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.fields import field
 from reviewlake.functions.text import trim_control
 from reviewlake.operators.aggregates import count_by, latest_by_key
-from reviewlake.operators.joins import anti_join, skew_safe_join
+from reviewlake.operators.joins import anti_join, shuffle_join
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LATEST, REVIEWS, ctl_trim, split_fields, with_ctes
 
@@ -73,11 +73,9 @@ def orphan_reviews(dump: DataFrame, business_lines: DataFrame) -> DataFrame:
 def reviews_with_business_rows(dump: DataFrame, business_lines: DataFrame) -> DataFrame:
     """Every review row paired with every side-file line of the same (untrimmed) business id.
 
-    The pairs cannot be aggregated away, so a business holding a large share of the reviews would
-    put all its pairs in one task of a plain shuffle join. A side file that measures small is
-    broadcast, so reviews are not shuffled at all; a larger one is joined with salting: businesses
-    with more than 1% of the review rows are spread over 32 partitions (their side-file lines are
-    repeated per partition), and all others join as usual.
+    The pairs cannot be aggregated away. Nothing follows the join that needs a business's rows together, so
+    adaptive execution splits a business with a large share of the reviews over as many tasks as its
+    size asks for.
     """
     reviews = rec.review_rows(dump).select(
         F.col("file_name").alias("review_file_name"),
@@ -91,7 +89,7 @@ def reviews_with_business_rows(dump: DataFrame, business_lines: DataFrame) -> Da
         "business_id",
         "address",
     )
-    joined = skew_safe_join(reviews, side, "business_id", salt_by=["review_file_name", "review_line_no"])
+    joined = shuffle_join(reviews, side, "business_id")
     return joined.select(
         "review_file_name", "review_line_no", "business_id", "stars", "business_file_name", "business_line_no", "address"
     )

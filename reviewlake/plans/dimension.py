@@ -1,11 +1,11 @@
 """A business dimension table kept current by merging batches of side-file lines.
 
 The table is a folder of versions: every merge writes the whole table to a new folder
-``versions/<k>-<id>`` and only then writes the commit marker ``commits/<k>`` naming that folder.
-Readers use the folder named by the highest marker. A merge that stopped before its marker left a
-folder no marker names, which is never read; the next merge writes a fresh folder for the same
-version, so a restart neither loses nor doubles rows and nothing is overwritten. Two merges racing
-for one version cannot both commit: the marker is written only if it does not exist yet.
+``versions/<k>-<id>`` and only then writes the commit marker ``commits/<k>-<id>`` naming that folder.
+Readers use the folder named by the highest marker. The marker is one file that Spark moves into place
+when it is complete, so a merge that stopped before or while writing it left nothing that is read;
+the next merge writes fresh folders for the same version. A restart neither loses nor doubles rows
+and nothing is overwritten. A table takes one merge at a time.
 
 Each row is the last line of its business by (file_name, line_no), so merging the same lines again,
 or lines at or before a business's merged position, changes nothing, and any grouping of the side
@@ -42,7 +42,7 @@ def _latest_commit(spark: SparkSession, table_dir: str) -> tuple[int, str | None
     latest = (
         spark.read.option("recursiveFileLookup", "true").text(_commits(table_dir))
         .select(F.get(parts, 0).cast("int").alias("version"), F.get(parts, 1).alias("folder"))
-        .orderBy(F.col("version").desc())
+        .orderBy(F.col("version").desc(), "folder")
         .first()
     )
     return (0, None) if latest is None else (int(latest["version"]), latest["folder"])
@@ -71,5 +71,5 @@ def merge_business_lines(spark: SparkSession, table_dir: str, business_lines: Da
     folder = f"{target:08d}-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(f"{_versions(table_dir)}/{folder}")
     marker = spark.createDataFrame([(f"{target}\t{folder}",)], "value STRING").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{_commits(table_dir)}/{target:08d}")
+    marker.write.mode("errorifexists").text(f"{_commits(table_dir)}/{folder}")
     return target

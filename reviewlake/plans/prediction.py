@@ -1,53 +1,67 @@
-"""Star prediction from review text: a bag-of-words classifier trained on the dump's review rows.
+"""Star prediction from review text: a bag-of-words classifier trained on review rows.
 
-Text is lower-cased and cut into letter/digit runs, hashed into a fixed number of term-count
-features (no vocabulary is built or collected), and a multinomial Naive Bayes model learns one
-class per star value. Training is a single aggregation pass over the reviews, so it scales with the
-data like a grouped count; the model holds ``classes x features`` numbers whatever the data size.
+Text is lower-cased and cut into letter/digit runs, hashed into a fixed number of features (no
+vocabulary is built or collected), and a logistic regression learns one class per star value that occurs
+in training. At most ``TRAINING_ROWS`` labelled rows are learned from, picked by
+a hash of their text; every text is predicted.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.numbers import parse_float
 from reviewlake.sources import records as rec
 
-NUM_FEATURES = 1 << 18
-# Star values are classes 0..4 for 1 to 5 stars.
+TRAINING_ROWS = 1_000_000
+NUM_FEATURES = 1 << 16
 MIN_STARS, MAX_STARS = 1, 5
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
 
-def _labelled(texts: DataFrame) -> DataFrame:
-    label = F.least(F.greatest(F.round("stars"), F.lit(MIN_STARS)), F.lit(MAX_STARS)) - MIN_STARS
-    return texts.filter(F.col("stars").isNotNull() & F.col("review_text").isNotNull()).withColumn(
-        "label", label.cast("double")
-    )
-
+class StarModel(NamedTuple):
+    """A fitted pipeline and the star value of each of its classes."""
 
-def star_pipeline(num_features: int = NUM_FEATURES, smoothing: float = 1.0) -> Pipeline:
-    tokens = RegexTokenizer(inputCol="review_text", outputCol="_tokens", pattern=TOKEN_PATTERN, toLowercase=True)
-    counts = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features)
-    model = NaiveBayes(featuresCol="_features", labelCol="label", modelType="multinomial", smoothing=smoothing)
-    return Pipeline(stages=[tokens, counts, model])
+    pipeline: PipelineModel
+    stars: list[int]
 
 
-def train_star_model(dump: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
-    """Fit on every review row of the dump (``review_text``, ``stars``)."""
-    reviews = rec.review_rows(dump).select("review_text", "stars")
-    return star_pipeline(num_features).fit(_labelled(reviews))
+def _whole_stars(stars: str) -> Column:
+    return F.least(F.greatest(F.round(stars), F.lit(MIN_STARS)), F.lit(MAX_STARS)).cast("int")
 
 
-def predict_stars(model: PipelineModel, texts: DataFrame) -> DataFrame:
+def star_pipeline(num_features: int = NUM_FEATURES, penalty: float = 0.02) -> Pipeline:
+    tokens = RegexTokenizer(inputCol="review_text", outputCol="_tokens", pattern=TOKEN_PATTERN, toLowercase=True)
+    terms = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features, binary=True)
+    model = LogisticRegression(featuresCol="_features", labelCol="label", regParam=penalty, maxIter=30)
+    return Pipeline(stages=[tokens, terms, model])
+
+
+def train_star_model(reviews: DataFrame, num_features: int = NUM_FEATURES, most_rows: int = TRAINING_ROWS) -> StarModel:
+    """Fit on typed review rows (``review_text``, ``stars``), about ``most_rows`` of them where there are more."""
+    rows = reviews.filter(F.col("stars").isNotNull() & F.col("review_text").isNotNull())
+    rows = rows.select("review_text", _whole_stars("stars").alias("whole"))
+    counts = {r["whole"]: r["count"] for r in rows.groupBy("whole").count().collect()}
+    if not counts:
+        raise ValueError("there is no review with text and stars to learn from")
+    stars, share = sorted(counts), most_rows / sum(counts.values())
+    if share < 1:
+        rows = rows.filter(F.pmod(F.xxhash64("review_text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    place = F.array_position(F.array(*[F.lit(s) for s in stars]), F.col("whole")) - 1
+    return StarModel(star_pipeline(num_features).fit(rows.withColumn("label", place.cast("double"))), stars)
+
+
+def predict_stars(model: StarModel, texts: DataFrame) -> DataFrame:
     """Add ``predicted_stars`` (float, 1 to 5) to rows with a ``review_text`` column."""
-    scored = model.transform(texts.withColumn("review_text", F.coalesce("review_text", F.lit(""))))
-    keep = [c for c in texts.columns]
-    return scored.select(*keep, (F.col("prediction") + MIN_STARS).cast("float").alias("predicted_stars"))
+    scored = model.pipeline.transform(texts.withColumn("review_text", F.coalesce("review_text", F.lit(""))))
+    stars = F.get(F.array(*[F.lit(float(s)) for s in model.stars]), F.col("prediction").cast("int"))
+    return scored.select(*texts.columns, stars.cast("float").alias("predicted_stars"))
 
 
 def star_prediction(dump: DataFrame, review_lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -56,7 +70,7 @@ def star_prediction(dump: DataFrame, review_lines: DataFrame, num_features: int
     ``file_name, line_no, business_id, user_id, stars, predicted_stars``; ``stars`` is the line's own
     value where it is a number and null otherwise (those lines get a prediction too).
     """
-    model = train_star_model(dump, num_features)
+    model = train_star_model(rec.review_rows(dump), num_features)
     extract = rec.extract_reviews(review_lines).select(
         "file_name",
         "line_no",
@@ -68,22 +82,27 @@ def star_prediction(dump: DataFrame, review_lines: DataFrame, num_features: int
     return predict_stars(model, extract).drop("review_text")
 
 
-def held_out_accuracy(reviews: DataFrame, test_share: int = 5, num_features: int = NUM_FEATURES) -> dict[str, float]:
-    """Accuracy on a held-out part of typed review rows, against always guessing the commonest class.
+def star_model_evaluation(lines: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``stars, predicted_stars, n, n_actual, accuracy``: how held-out reviews are predicted.
 
-    Rows go to the test part by a hash of their text, so copies of one review never sit on both sides.
-    Returns ``accuracy``, ``baseline`` and the row counts.
+    One row per pair of a star value that is held out and one that is learned from. A fifth of the reviews is held
+    out, by a checksum of the text, so that copies of one review never sit on both sides.
     """
-    labelled = _labelled(reviews.select("review_text", "stars")).withColumn(
-        "_test", F.pmod(F.xxhash64("review_text"), F.lit(100)) < test_share * 1
+    reviews = rec.review_rows(lines).select("review_text", "stars")
+    held = F.crc32(F.coalesce("review_text", F.lit(""))) % 5 == 0
+    model = train_star_model(reviews.filter(~held), num_features)
+    tested = predict_stars(model, reviews.filter(held)).select(
+        _whole_stars("stars").alias("stars"), F.col("predicted_stars").cast("int").alias("predicted_stars")
+    )
+    found = tested.groupBy("stars").pivot("predicted_stars", model.stars).count().na.fill(0)
+    pairs = F.explode(F.array(*[F.struct(F.lit(s).alias("predicted_stars"), F.col(str(s)).alias("n")) for s in model.stars]))
+    table = found.select("stars", pairs.alias("pair")).select("stars", "pair.*")
+    everything = Window.partitionBy()
+    right = F.sum(F.when(F.col("stars") == F.col("predicted_stars"), F.col("n")).otherwise(0)).over(everything)
+    return table.select(
+        "stars",
+        "predicted_stars",
+        "n",
+        F.sum("n").over(Window.partitionBy("stars")).alias("n_actual"),
+        (right / F.sum("n").over(everything)).alias("accuracy"),
     )
-    train, test = labelled.filter(~F.col("_test")), labelled.filter(F.col("_test"))
-    model = star_pipeline(num_features).fit(train)
-    scored = model.transform(test)
-    commonest = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
-    row = scored.agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.col("label") == F.lit(commonest)).cast("double")).alias("baseline"),
-        F.count(F.lit(1)).alias("n_test"),
-    ).first()
-    return {"accuracy": row["accuracy"], "baseline": row["baseline"], "n_test": row["n_test"], "n_train": train.count()}

@@ -96,6 +96,13 @@ def reviews_per_user(dump: DataFrame) -> DataFrame:
     return count_by(rec.review_rows(dump).select("user_id"), "user_id", "n_reviews")
 
 
+def reviewer_activity_by_month(dump: DataFrame) -> DataFrame:
+    """``user_id, month, n_reviews``: review rows per user and calendar month; the month is null where the
+    review has no valid date."""
+    reviews = rec.review_rows(dump).select("user_id", F.trunc("review_date", "month").alias("month"))
+    return count_by(reviews, ["user_id", "month"], "n_reviews")
+
+
 def star_histogram(dump: DataFrame) -> DataFrame:
     """``business_id, stars, n``: review rows per business and parsed star value."""
     return count_by(rec.review_rows(dump).select("business_id", "stars"), ["business_id", "stars"], "n")
@@ -202,3 +209,7 @@ MONTHLY_BUSINESS_RATINGS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + (
     "SELECT business_id, CAST(date_trunc('month', review_date) AS DATE) AS review_month, count(*) AS n_reviews, "
     "avg(CAST(stars AS DOUBLE)) AS avg_stars FROM reviews WHERE review_date IS NOT NULL GROUP BY business_id, review_month"
 )
+
+REVIEWER_ACTIVITY_BY_MONTH_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + (
+    "SELECT user_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS n_reviews FROM reviews GROUP BY ALL"
+)

@@ -9,7 +9,6 @@ from reviewlake.functions.fields import COMPLETE_FIELDS, n_fields
 from reviewlake.functions.numbers import valid_number
 from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.filters import containing
-from reviewlake.operators.joins import small_side
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, NUMBER_PATTERN, REVIEWS, ctl_trim, date_of, split_fields as sql_split_fields, with_ctes
 
@@ -67,25 +66,13 @@ def businesses_by_address(dump: DataFrame, needle: str = "Palo") -> DataFrame:
     return hits.select("business_id", label.alias("label"))
 
 
-def repeated_lines(dump: DataFrame, prefilter: bool = True) -> DataFrame:
-    """``value, n_rows, n_positions`` for non-blank line values held by two or more rows.
+def repeated_lines(dump: DataFrame) -> DataFrame:
+    """``value, n_rows, n_positions``: lines with text that occur in two or more rows.
 
-    Grouping by the whole value would shuffle every line's text. With ``prefilter`` the rows are
-    first counted per 64-bit hash of the value, which shuffles 8 bytes per row after map-side
-    combining; only rows whose hash occurs twice or more can repeat. When those candidate hashes
-    measure small enough to broadcast, the lines are filtered against them where they are read and
-    only candidate rows reach the exact grouping by value; otherwise every line is grouped as is.
-    The result is exact either way: hash collisions are resolved by the grouping on the value.
     The distinct count of positions is planned as two partial aggregates, so a value repeated very
     often is combined per partition and never gathered row by row in one task.
     """
     lines = dump.filter(F.rtrim("value") != "").select("value", "file_name", "line_no")
-    if prefilter:
-        hashed = lines.withColumn("_h", F.xxhash64("value"))
-        candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
-        side = small_side(candidates)
-        if side is not None:
-            lines = hashed.join(side, "_h", "left_semi").drop("_h")
     counts = lines.groupBy("value").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file_name", "line_no").alias("n_positions")
     )
@@ -112,25 +99,13 @@ def load_audit_by_file(dump: DataFrame) -> DataFrame:
     )
 
 
-def dedup_dump_lines(dump: DataFrame, prefilter: bool = True) -> DataFrame:
+def dedup_dump_lines(dump: DataFrame) -> DataFrame:
     """One row per (file_name, line_no); re-delivered copies of a position are identical.
 
-    A plain ``dropDuplicates`` on the position shuffles every row with its text. With ``prefilter``
-    only the positions are counted first (a shuffle of the two key columns); when the re-delivered
-    positions measure small enough to broadcast, rows at other positions pass through where they
-    are read and only the copies are shuffled and collapsed. Otherwise every row goes through the
-    aggregate on the position. Idempotent: running it on its own output returns the same rows.
+    One aggregate on the position at every size; copies in one partition collapse before the shuffle.
+    Idempotent: running it on its own output returns the same rows.
     """
-    keys = ["file_name", "line_no"]
-    cols = ["file_name", "line_no", "landed_at", "value"]
-    if prefilter:
-        repeated = dump.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select(*keys)
-        side = small_side(repeated)
-        if side is not None:
-            once = dump.join(side, keys, "left_anti")
-            copies = dump.join(side, keys, "left_semi").dropDuplicates(keys)
-            return once.select(*cols).unionByName(copies.select(*cols))
-    return dump.dropDuplicates(keys).select(*cols)
+    return dump.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "landed_at", "value")
 
 
 # What the queries above return, stated in DuckDB SQL over the raw tables.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,36 +35,51 @@ def rating_report_roundtrip(spark: SparkSession, dump: DataFrame, path: str) ->
     return read_rating_report(spark, path)
 
 
+def _input_id(dump: DataFrame) -> str:
+    """Tells inputs apart by the files that they are read from."""
+    return hashlib.sha256("\n".join(sorted(dump.inputFiles())).encode()).hexdigest()
+
+
 def write_means_stage(spark: SparkSession, dump: DataFrame, work_dir: str) -> str:
     """Stage one: write all means as text to a new folder under ``work_dir``, then mark it complete.
 
-    Each attempt writes its own folder (``means-<id>``), so a stop during the write leaves an
-    unmarked folder that is never read. The marker ``work_dir/means.complete`` names the folder
-    and the number of lines written; it is written only after the folder was committed.
-    Returns the folder name.
+    Each attempt writes its own folder (``means-<id>``) and its own marker under ``means.complete``, which
+    holds the folder, the number of lines written and the identity of the input. A stop while either is
+    written leaves files that are never read. Returns the folder name.
     """
     folder = f"{MEANS_FOLDER}-{uuid.uuid4().hex}"
     means_dir = f"{work_dir}/{folder}"
     write_rating_report(dump, means_dir)
     n = read_key_values(spark, means_dir).count()
-    marker = spark.createDataFrame([(f"{folder}\t{n}",)], "value STRING").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{work_dir}/{COMPLETE_MARKER}")
+    marker = spark.createDataFrame([(f"{folder}\t{n}\t{_input_id(dump)}",)], "value STRING").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{work_dir}/{COMPLETE_MARKER}/{folder}")
     return folder
 
 
+def _marker(spark: SparkSession, work_dir: str) -> list[str] | None:
+    path = f"{work_dir}/{COMPLETE_MARKER}"
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.option("recursiveFileLookup", "true").text(path).orderBy("value").first()
+    return row["value"].split("\t") if row else None
+
+
 def means_stage_complete(spark: SparkSession, work_dir: str) -> bool:
-    return path_exists(spark, f"{work_dir}/{COMPLETE_MARKER}")
+    return _marker(spark, work_dir) is not None
 
 
-def read_means_stage(spark: SparkSession, work_dir: str) -> DataFrame:
+def read_means_stage(spark: SparkSession, work_dir: str, dump: DataFrame | None = None) -> DataFrame:
     """``business_id, avg_stars`` read back from the folder named by the completion marker.
 
-    Fails when the marker is missing, or when the folder holds a different number of lines than
-    the marker recorded.
+    Fails when the marker is missing, when the folder holds a different number of lines than the marker
+    recorded, or when the means were made from another input than ``dump``.
     """
-    if not means_stage_complete(spark, work_dir):
+    marker = _marker(spark, work_dir)
+    if marker is None:
         raise RuntimeError(f"intermediate means in {work_dir} are not marked complete")
-    folder, expected = spark.read.text(f"{work_dir}/{COMPLETE_MARKER}").first()["value"].split("\t")
+    folder, expected, source = marker
+    if dump is not None and source != _input_id(dump):
+        raise RuntimeError(f"intermediate means in {work_dir} were made from another input; use a new folder")
     kv = read_key_values(spark, f"{work_dir}/{folder}", "business_id", "avg_stars_text")
     if kv.count() != int(expected):
         raise RuntimeError(f"intermediate means in {work_dir}/{folder} do not hold the {expected} lines recorded")
@@ -81,12 +97,13 @@ def resumable_top_rated_details(
     """Means-then-join ranking that resumes from a complete intermediate.
 
     Stage one runs only when ``work_dir`` holds no complete means; stage two always reads the
-    written means back, so a rerun after a stop between the stages gives the same rows. With
+    written means back, so a rerun after a stop between the stages gives the same rows. Means that were
+    made from other input files are refused. With
     ``output`` the final ``label<TAB>avg_stars`` report is written to that new folder.
     """
     if not means_stage_complete(spark, work_dir):
         write_means_stage(spark, dump, work_dir)
-    ranked = rank_labelled(labelled_means(read_means_stage(spark, work_dir), business_lines), k)
+    ranked = rank_labelled(labelled_means(read_means_stage(spark, work_dir, dump), business_lines), k)
     if output is not None:
         write_key_values(ranked, output, "label", "avg_stars")
     return ranked

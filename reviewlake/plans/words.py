@@ -15,7 +15,7 @@ from reviewlake.functions.text import has_tokens, tokens
 from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.ordering import top_k
 from reviewlake.operators.sketches import approx_distinct, approx_top
-from reviewlake.sources.records import review_rows
+from reviewlake.sources import records as rec
 from reviewlake.plans._sql import DUMP_FIELDS, REVIEWS, tokens_of, with_ctes
 
 
@@ -36,10 +36,19 @@ def top_words(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
 
 def review_word_count(dump: DataFrame) -> DataFrame:
     """``word, n`` over the texts (field 1) of the dump's review rows."""
-    texts = review_rows(dump).select("review_text")
+    texts = rec.review_rows(dump).select("review_text")
     return word_count(texts, "review_text")
 
 
+def word_ratings(dump: DataFrame) -> DataFrame:
+    """``word, n_reviews, avg_stars``: how many reviews use a word and their mean stars. A review counts once
+    for each distinct word in it."""
+    reviews = rec.review_rows(dump).select("review_text", F.col("stars").cast("double").alias("stars"))
+    reviews = reviews.filter(has_tokens("review_text"))
+    used = reviews.select("stars", F.explode(F.array_distinct(tokens("review_text"))).alias("word"))
+    return used.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
+
+
 def approx_distinct_words(lines: DataFrame, value: str = "value") -> DataFrame:
     """``n_distinct_est``: HyperLogLog estimate of the number of distinct tokens."""
     return line_tokens(lines, value).agg(approx_distinct("word").alias("n_distinct_est"))
@@ -63,3 +72,9 @@ TOP_WORDS_SQL = WORD_COUNT_SQL + " ORDER BY n DESC, word ASC LIMIT 10"
 REVIEW_WORD_COUNT_SQL = (
     with_ctes(DUMP_FIELDS, REVIEWS, tokens_of("reviews", "review_text")) + "SELECT word, count(*) AS n FROM tokens GROUP BY word"
 )
+
+WORD_RATINGS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + """, texts AS (
+  SELECT row_number() OVER () AS id, review_text AS t, CAST(stars AS DOUBLE) AS stars FROM reviews
+  WHERE review_text = '' OR rtrim(review_text, ' ') <> ''),
+used AS (SELECT DISTINCT id, stars, unnest(string_split(rtrim(t, ' '), ' ')) AS word FROM texts)
+SELECT word, count(*) AS n_reviews, avg(stars) AS avg_stars FROM used GROUP BY word"""

@@ -62,11 +62,12 @@ def daily_reviews_with_lateness(dump: DataFrame, lateness_days: int = 7) -> Data
     """Streaming count of review rows per review date, dropping rows whose date is earlier than the
     greatest date seen before their micro-batch minus ``lateness_days``.
 
+    Event time is the start of the date in UTC, so that every day has 24 hours in any session time zone.
     Spark keeps one counter per date and drops a date's state once the watermark has passed it.
     Rows with no valid date are dropped.
     """
     reviews = rec.review_rows(dump).select("review_date").filter(F.col("review_date").isNotNull())
-    timed = reviews.withColumn("review_time", F.col("review_date").cast("timestamp"))
+    timed = reviews.withColumn("review_time", F.timestamp_seconds(F.unix_date("review_date") * F.lit(86_400).cast("long")))
     watermarked = timed.withWatermark("review_time", f"{lateness_days + _DAY} days")
     return watermarked.groupBy("review_time").agg(F.count(F.lit(1)).alias("n_reviews"))
 
@@ -95,7 +96,7 @@ def start_daily_reviews_late(
 
 def read_daily_reviews_late(spark: SparkSession, output_dir: str) -> DataFrame:
     counts = read_update_log(spark, output_dir, ["review_time"])
-    return counts.select(F.col("review_time").cast("date").alias("review_date"), "n_reviews")
+    return counts.select(F.date_from_unix_date(F.floor(F.unix_seconds("review_time") / 86_400).cast("int")).alias("review_date"), "n_reviews")
 
 
 def start_reviews_in_area(

@@ -67,8 +67,22 @@ def test_star_model_predicts_every_extract_line_and_is_not_worse_than_guessing(s
     out = jobs.star_prediction(spark, tables_dir)
     assert out.count() == tables.review_file(spark, tables_dir).count()
     assert out.filter(~F.col("predicted_stars").between(1, 5)).count() == 0
-    score = prediction.held_out_accuracy(rec.review_rows(tables.dump_lines(spark, tables_dir)))
-    assert score["n_test"] > 0 and score["accuracy"] >= score["baseline"] - 0.02
+
+
+def test_star_model_learns_words_and_only_predicts_stars_it_has_seen(spark):
+    words = {4: "fine solid", 5: "superb stunning"}
+    texts = [(f"{w} meal {n}", float(stars)) for stars, ws in words.items() for w in ws.split() for n in range(20)]
+    model = prediction.train_star_model(spark.createDataFrame(texts, "review_text STRING, stars FLOAT"))
+    asked = spark.createDataFrame([("a superb evening",), ("solid food",), (None,)], "review_text STRING")
+    found = [r["predicted_stars"] for r in prediction.predict_stars(model, asked).collect()]
+    assert found[:2] == [5.0, 4.0] and found[2] in (4.0, 5.0)
+
+
+def test_star_model_beats_guessing_on_held_out_reviews(spark, tables_dir):
+    table = jobs.star_model_evaluation(spark, tables_dir).collect()
+    total = sum(r["n"] for r in table)
+    assert len({r["accuracy"] for r in table}) == 1 and table[0]["accuracy"] >= 0.65
+    assert table[0]["accuracy"] > max(r["n_actual"] for r in table) / total + 0.1
 
 
 def test_full_sample_equals_exact_means(spark, tables_dir):

@@ -105,4 +105,4 @@ def test_float_text_is_shortest_round_trip(spark):
 def test_parse_date_and_long(spark):
     assert eval_col(spark, ["2024-02-03", "2024-02-30", "", "24-1-1"], numbers.parse_date)[1:] == [None, None, None]
     assert eval_col(spark, ["12", "-3", "", "1.5", "x"], numbers.parse_long) == [12, -3, None, None, None]
-    assert re.fullmatch(numbers.DECIMAL_NUMBER, "1e5")
+    assert re.fullmatch(numbers.DECIMAL_NUMBER.removesuffix(r"\z"), "1e5")

@@ -166,17 +166,19 @@ def test_repeated_lines_and_dedup(spark):
     assert once.count() == 5 and records.dedup_dump_lines(once).count() == 5
 
 
-def test_repeated_lines_same_with_and_without_hash_prefilter(spark, data_root):
+def test_dedup_of_its_own_output_changes_nothing(spark, data_root):
+    from reviewlake.plans import records
     from reviewlake.sources import tables
 
-    dump = tables.dump_lines(spark, f"{data_root}/odd")
-    assert rows(records.repeated_lines(dump, prefilter=True)) == rows(records.repeated_lines(dump, prefilter=False))
+    once = records.dedup_dump_lines(tables.dump_lines(spark, f"{data_root}/sf0.001"))
+    assert rows(records.dedup_dump_lines(once)) == rows(once)
 
 
-def test_dedup_same_with_and_without_position_prefilter(spark, data_root):
-    from reviewlake.sources import tables
+@pytest.mark.parametrize("end", ["", "\r", "\n", "\u0085", "::\r"])
+def test_every_line_is_complete_or_incomplete(spark, end):
+    from reviewlake.plans import records
 
-    dump = tables.dump_lines(spark, f"{data_root}/odd")
-    once = records.dedup_dump_lines(dump, prefilter=True)
-    assert rows(once) == rows(records.dedup_dump_lines(dump, prefilter=False))
-    assert rows(records.dedup_dump_lines(once)) == rows(once)
+    dump = lines_df(spark, ["::".join([""] * 22 + ["review", ""]) + end], landed_at="2024-01-01")
+    complete = sum(r["n"] for r in records.record_type_profile(dump).collect())
+    assert complete == (end != "")
+    assert complete + records.incomplete_dump_lines(dump).count() == 1

@@ -78,25 +78,6 @@ def test_reviews_by_address_from_text_files(spark, tmp_path):
     assert got == [("u2", "good food")]
 
 
-def test_salted_join_equals_plain_join_on_a_hot_key(spark):
-    facts = spark.range(3000).selectExpr("CASE WHEN id % 3 = 0 THEN 'other' || cast(id AS string) ELSE 'hot' END AS k", "id")
-    side = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("other3", "c"), ("none", "d")], "k STRING, v STRING")
-    salted = joins.salted_join(facts, side, "k", salts=8, hot_share=0.1, salt_by=["id"])
-    plain = facts.join(side, "k", "inner")
-    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.select(*salted.columns).collect())
-    per_salt = facts.filter("k = 'hot'").selectExpr("pmod(xxhash64(id), 8) AS s").groupBy("s").count().count()
-    assert per_salt == 8
-
-
-def test_skew_safe_join_salts_only_a_large_side(spark):
-    facts = spark.range(600).selectExpr("CASE WHEN id % 3 = 0 THEN 'x' ELSE 'hot' END AS k", "id")
-    side = spark.createDataFrame([("hot", "a"), ("x", "b")], "k STRING, v STRING")
-    small = joins.skew_safe_join(facts, side, "k", salt_by=["id"])
-    large = joins.skew_safe_join(facts, side, "k", salt_by=["id"], hot_share=0.1, max_rows=1)
-    assert sorted(tuple(r) for r in small.collect()) == sorted(tuple(r) for r in large.select(*small.columns).collect())
-    assert small.count() == 600
-
-
 def test_counts_distinct_semi_and_anti_joins(spark):
     facts = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "k STRING, v INT")
     side = spark.createDataFrame([("a",), ("a",), (None,)], "k STRING")
@@ -113,3 +94,21 @@ def test_latest_by_key_last_position_wins(spark):
     df = spark.createDataFrame(rows, "k STRING, file_name STRING, line_no BIGINT, v STRING")
     got = {r["k"]: (r["v"], r["file_name"], r["line_no"]) for r in aggregates.latest_by_key(df, "k", ["file_name", "line_no"]).collect()}
     assert got == {"b1": ("y", "f2", 1), "b2": ("w", "f1", 1)}
+
+
+@pytest.mark.parametrize("column", ["a", "c"])
+def test_short_records_fail_whichever_column_is_read(spark, column):
+    from reviewlake.operators.columns import project_fields
+
+    df = spark.createDataFrame([(["x", "y", "z"],), (["x"],)], "fields ARRAY<STRING>")
+    with pytest.raises(Exception, match="fewer than 3 fields"):
+        project_fields(df, {"a": 0, "c": 2}).select(column).collect()
+    with pytest.raises(Exception, match="fewer than 3 fields"):
+        project_fields(df, {"a": 0, "c": 2}).count()
+
+
+def test_distinct_estimate_counts_the_empty_string(spark):
+    from reviewlake.operators.sketches import approx_distinct
+
+    df = spark.createDataFrame([("",), ("",), (None,), ("a",)], "v STRING")
+    assert df.agg(approx_distinct("v")).first()[0] == pytest.approx(2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -42,15 +43,35 @@ def test_resumable_ranking_resumes_and_refuses_incomplete(spark, tmp_path):
     with pytest.raises(RuntimeError):
         reports.read_means_stage(spark, work)
     reports.write_means_stage(spark, dump, work)
-    # A second run finds the complete intermediate and only runs stage two, even on other input.
-    empty = lines_df(spark, [], landed_at=T)
     out = fresh(tmp_path)
-    assert rows(reports.resumable_top_rated_details(spark, empty, side, work, output=out)) == expected
+    assert rows(reports.resumable_top_rated_details(spark, dump, side, work, output=out)) == expected
     assert sorted(tuple(r) for r in read_key_values(spark, out, "label", "avg").collect()) == [("b1 A Food", "5.0"), ("b2 B Food", "3.5")]
     with pytest.raises(Exception):
         reports.resumable_top_rated_details(spark, dump, side, work, output=out)
 
 
+def test_means_of_another_input_are_refused(spark, tmp_path):
+    side, work, inputs = lines_df(spark, [business("b1", "A")]), fresh(tmp_path), []
+    for stars in ("5", "1"):
+        inputs.append(fresh(tmp_path))
+        lines_df(spark, [review("b1", stars)], landed_at=T).write.parquet(inputs[-1])
+    first, second = map(spark.read.parquet, inputs)
+    expected = rows(reports.resumable_top_rated_details(spark, first, side, work))
+    assert rows(reports.resumable_top_rated_details(spark, first, side, work)) == expected
+    with pytest.raises(RuntimeError, match="another input"):
+        reports.resumable_top_rated_details(spark, second, side, work)
+
+
+def test_half_written_markers_are_ignored(spark, tmp_path):
+    dump, side = lines_df(spark, [review("b1", "5")], landed_at=T), lines_df(spark, [business("b1", "A")])
+    work, table = fresh(tmp_path), fresh(tmp_path)
+    for marker in (f"{work}/means.complete/means-stopped", f"{table}/commits/00000001-stopped"):
+        os.makedirs(f"{marker}/_temporary/0")
+    assert reports.resumable_top_rated_details(spark, dump, side, work).count() == 1
+    assert dimension.merge_business_lines(spark, table, side) == 1
+    assert dimension.read_business_table(spark, table).count() == 1
+
+
 def test_dimension_merges_in_any_grouping_equal_latest(spark, tmp_path):
     lines = [
         ("business/00000-0001.txt", 1, business("b1", "A", area="X")),
