@@ -72,8 +72,22 @@ class GatedNetwork:
                     grads["members"][k] = states[at].T @ error
         return (out, back[:, :-1], grads) if learn else out
 
-    def fit(self, texts: list[np.ndarray], lanes: int = 128, epochs: int = 2, rate: float = 0.01) -> None:
-        """Trains on symbol sequences by backpropagation through ``WINDOW`` steps; states go on to the next window."""
+    def _start_from_frequencies(self, symbols: np.ndarray) -> None:
+        """Sets the constant part of the outputs to how often each class and each of its symbols occurs."""
+        counts = np.bincount(symbols, minlength=SYMBOLS).reshape(CLASSES, MEMBERS) + 0.1
+        self.weights["classes"][-1] = np.log(counts.sum(axis=1) / counts.sum())
+        self.weights["members"][:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+
+    def fit(self, texts: list[np.ndarray], epochs: int = 2, least_windows: int = 500, rate: float = 0.01) -> None:
+        """Trains on symbol sequences by backpropagation through ``WINDOW`` steps; states go on to the next window.
+
+        Up to 128 streams of texts are read side by side. Small samples are read more than ``epochs`` times, until
+        the network has seen ``least_windows`` windows.
+        """
+        length = sum(map(len, texts))
+        lanes = min(128, max(1, length // 512))
+        epochs = max(epochs, -(-least_windows * WINDOW * lanes // max(1, length)))
+        self._start_from_frequencies(np.concatenate(texts))
         rng = np.random.default_rng(5)
         moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in self.weights.items()}
         count = 0
