@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog with 2^14 buckets: about 0.8% standard error; small sets stay exact in sparse mode.
@@ -17,6 +17,8 @@ HLL_LG_K = 14
 FREQUENT_ITEMS = 200_000
 # Rank error of quantile estimates is about 1 / QUANTILE_ACCURACY of the number of values.
 QUANTILE_ACCURACY = 10_000
+# Sketches of a whole table merge in this many groups before the last task merges the groups.
+MERGE_GROUPS = 64
 
 
 def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
@@ -27,10 +29,27 @@ def approx_distinct(col: Column | str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)).cast("double")
 
 
-def approx_top(col: Column | str, k: int, max_items: int = FREQUENT_ITEMS) -> Column:
-    """Estimated ``k`` most frequent values with their counts: ``array<struct<item, count>>``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.call_function("approx_top_k", c, F.lit(k), F.lit(max_items))
+def _merged_in_steps(df: DataFrame, part: Column, whole: Column) -> DataFrame:
+    """One row ``whole`` over the sketches ``part`` of groups of scan tasks.
+
+    The last task reads ``MERGE_GROUPS`` sketches, however many tasks scan the table."""
+    grouped = df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    return grouped.agg(part.alias("_sketch")).agg(whole)
+
+
+def approx_distinct_overall(df: DataFrame, col: str, name: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row ``name``: :func:`approx_distinct` of a column over the whole of ``df``."""
+    hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
+    return _merged_in_steps(df, F.hll_sketch_agg(hashed, lg_k), merged.cast("double").alias(name))
+
+
+def approx_top_overall(df: DataFrame, col: str, k: int, max_items: int = FREQUENT_ITEMS) -> DataFrame:
+    """``item, count``: the estimated ``k`` most frequent values of a column over the whole of ``df``."""
+    part = F.call_function("approx_top_k_accumulate", F.col(col), F.lit(max_items))
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(max_items))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(k))
+    return _merged_in_steps(df, part, top.alias("top")).select(F.inline("top"))
 
 
 def approx_quantiles(col: Column | str, ps: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

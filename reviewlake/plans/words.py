@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import has_tokens, tokens
 from reviewlake.operators.aggregates import count_by
 from reviewlake.operators.ordering import top_k
-from reviewlake.operators.sketches import approx_distinct, approx_top
+from reviewlake.operators.sketches import approx_distinct_overall, approx_top_overall
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import DUMP_FIELDS, REVIEWS, tokens_of, with_ctes
 
@@ -51,17 +51,17 @@ def word_ratings(dump: DataFrame) -> DataFrame:
 
 def approx_distinct_words(lines: DataFrame, value: str = "value") -> DataFrame:
     """``n_distinct_est``: HyperLogLog estimate of the number of distinct tokens."""
-    return line_tokens(lines, value).agg(approx_distinct("word").alias("n_distinct_est"))
+    return approx_distinct_overall(line_tokens(lines, value), "word", "n_distinct_est")
 
 
 def approx_top_words(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
     """``word, n_est``: the ``k`` most frequent tokens estimated with a frequent-items sketch.
 
-    Each partition builds a sketch of bounded size; sketches merge in one small final step, so no
+    Each partition builds a sketch of bounded size and the sketches merge in two steps, so no
     per-word table is built or shuffled.
     """
-    top = line_tokens(lines, value).agg(approx_top("word", k).alias("top"))
-    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
+    top = approx_top_overall(line_tokens(lines, value), "word", k)
+    return top.select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
 
 
 # What word_count returns, stated in DuckDB SQL over the raw table.

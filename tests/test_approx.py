@@ -95,3 +95,14 @@ def test_full_sample_equals_exact_means(spark, tables_dir):
     exact = {r["business_id"]: r["avg_stars"] for r in ratings.ratings_ranked(dump).collect()}
     assert full.keys() == exact.keys()
     assert all(float(np.float32(full[b])) == exact[b] for b in exact)
+
+
+def test_whole_table_sketches_merge_in_groups_and_count_empty_words(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlake.operators.sketches import MERGE_GROUPS
+    from reviewlake.plans import words
+
+    lines = spark.range(0, 4000, 1, MERGE_GROUPS + 9).select(F.concat(F.lit("a  a w"), F.col("id") % 50).alias("value"))
+    assert [tuple(r) for r in words.approx_top_words(lines, 2).collect()] == [("a", 8000.0), ("", 4000.0)]
+    assert round(words.approx_distinct_words(lines).first()[0]) == 52
