@@ -1,14 +1,17 @@
 """Command-line runner: run one query and write its output.
 
-    python -m reviewlake tables QUERY TABLES_DIR OUTPUT [--work FOLDER]
-    python -m reviewlake text QUERY OUTPUT INPUT [INPUT ...] [--work FOLDER]
+    python -m reviewlake tables QUERY TABLES_DIR OUTPUT [--work FOLDER] [--needle TEXT] [--limit K]
+    python -m reviewlake text QUERY OUTPUT INPUT [INPUT ...] [--work FOLDER] [--needle TEXT] [--limit K]
 
 ``tables`` reads ``<TABLES_DIR>/<table>.parquet``. ``text`` runs the core programs straight on
 ``::`` text files or folders: ``word_count`` (text), ``entity_counts``, ``businesses_by_address``,
-``top_rated`` and ``ratings_ranked`` (dump), ``top_rated_details`` (dump, businesses) and
-``reviews_in_area`` and ``reviews_by_address`` (businesses, reviews). Business files given to
+``top_rated`` and ``ratings_ranked`` (dump), ``top_rated_details`` (dump, businesses ...) and
+``reviews_in_area`` and ``reviews_by_address`` (businesses ..., reviews). Business files given to
 ``reviews_by_address`` are read in the order given, line by line, so the last line of a business wins.
 
+``--needle`` is the text that an address or area must contain and ``--limit`` the length of a top list,
+for the queries that have one.
+
 Report queries write ``key<TAB>value`` text lines: sorted by key for listings and counts, in rank
 order for rankings. Every other query writes a Parquet table. An existing OUTPUT folder is refused.
 ``top_rated_details`` runs as two stages, writing the intermediate means under ``--work`` (by
@@ -51,7 +54,18 @@ def available_queries() -> list[str]:
     )
 
 
-def write_output(spark: SparkSession, name: str, tables_dir: str, output: str, work: str | None = None) -> None:
+def check_options(name: str, options: dict[str, str | int]) -> None:
+    """Refuses options that a query doesn't take."""
+    unknown = options.keys() - inspect.signature(getattr(jobs, name)).parameters.keys()
+    if unknown:
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+
+
+def write_output(
+    spark: SparkSession, name: str, tables_dir: str, output: str, work: str | None = None, **options: str | int
+) -> None:
+    """Run a query on a folder of tables and write its report or table. ``options``: ``needle``, ``k``."""
+    check_options(name, options)
     if name == "top_rated_details":
         reports.resumable_top_rated_details(
             spark,
@@ -59,9 +73,10 @@ def write_output(spark: SparkSession, name: str, tables_dir: str, output: str, w
             tables.business_file(spark, tables_dir),
             work or output.rstrip("/") + "-intermediate",
             output=output,
+            **options,
         )
         return
-    df: DataFrame = getattr(jobs, name)(spark, tables_dir)
+    df: DataFrame = getattr(jobs, name)(spark, tables_dir, **options)
     if name in SORTED_REPORTS:
         key, value = SORTED_REPORTS[name]
         write_key_values(sort_by_key(df, key), output, key, value)
@@ -72,7 +87,7 @@ def write_output(spark: SparkSession, name: str, tables_dir: str, output: str, w
         df.write.mode("errorifexists").parquet(output)
 
 
-# Core programs on text files: query -> number of inputs.
+# Core programs on text files: query -> least number of inputs.
 TEXT_INPUTS = {
     "word_count": 1,
     "entity_counts": 1,
@@ -85,20 +100,31 @@ TEXT_INPUTS = {
 }
 
 
-def write_text_output(spark: SparkSession, name: str, inputs: list[str], output: str, work: str | None = None) -> None:
-    """Run a core program on text files and write its report."""
-    if len(inputs) != TEXT_INPUTS[name]:
-        raise ValueError(f"{name} takes {TEXT_INPUTS[name]} input path(s)")
-    first = text.read_lines(spark, inputs[0])
+def write_text_output(
+    spark: SparkSession, name: str, inputs: list[str], output: str, work: str | None = None, **options: str | int
+) -> None:
+    """Run a core program on text files and write its report. ``options``: ``needle``, ``k``."""
+    check_options(name, options)
+    if len(inputs) < TEXT_INPUTS[name]:
+        raise ValueError(f"{name} takes {TEXT_INPUTS[name]} or more input paths")
     if name == "top_rated_details":
+        dump, *business_paths = inputs
         reports.resumable_top_rated_details(
-            spark, first, text.read_lines(spark, inputs[1]), work or output.rstrip("/") + "-intermediate", output=output
+            spark,
+            text.read_lines(spark, dump),
+            text.read_lines(spark, business_paths),
+            work or output.rstrip("/") + "-intermediate",
+            output=output,
+            **options,
         )
         return
-    if name == "reviews_by_address":
-        df = areas.reviews_by_address(text.read_lines(spark, inputs[1]), text.read_ordered(spark, [inputs[0]]), order=["pos"])
-    elif name == "reviews_in_area":
-        df = areas.reviews_in_area(text.read_lines(spark, inputs[1]), first)
+    if name in ("reviews_by_address", "reviews_in_area"):
+        *business_paths, review_path = inputs
+        reviews = text.read_lines(spark, review_path)
+        if name == "reviews_by_address":
+            df = areas.reviews_by_address(reviews, text.read_ordered(spark, business_paths), order=["pos"], **options)
+        else:
+            df = areas.reviews_in_area(reviews, text.read_lines(spark, business_paths), **options)
     else:
         run = {
             "word_count": words.word_count,
@@ -107,7 +133,7 @@ def write_text_output(spark: SparkSession, name: str, inputs: list[str], output:
             "top_rated": ratings.top_rated,
             "ratings_ranked": ratings.ratings_ranked,
         }[name]
-        df = run(first)
+        df = run(text.read_lines(spark, inputs), **options)
     if name in SORTED_REPORTS:
         key, value = SORTED_REPORTS[name]
         write_key_values(sort_by_key(df, key), output, key, value)
@@ -123,15 +149,18 @@ def main(argv: list[str] | None = None) -> None:
     on_tables.add_argument("query", choices=available_queries())
     on_tables.add_argument("tables_dir")
     on_tables.add_argument("output")
-    on_tables.add_argument("--work", default=None)
     on_text = modes.add_parser("text", help="run a core program on text files")
     on_text.add_argument("query", choices=sorted(TEXT_INPUTS))
     on_text.add_argument("output")
     on_text.add_argument("inputs", nargs="+")
-    on_text.add_argument("--work", default=None)
+    for mode in (on_tables, on_text):
+        mode.add_argument("--work", default=None)
+        mode.add_argument("--needle", default=None)
+        mode.add_argument("--limit", dest="k", type=int, default=None)
     args = parser.parse_args(argv)
+    options = {name: value for name, value in (("needle", args.needle), ("k", args.k)) if value is not None}
     spark = SparkSession.builder.appName(f"reviewlake-{args.query}").getOrCreate()
     if args.mode == "tables":
-        write_output(spark, args.query, args.tables_dir, args.output, args.work)
+        write_output(spark, args.query, args.tables_dir, args.output, args.work, **options)
     else:
-        write_text_output(spark, args.query, args.inputs, args.output, args.work)
+        write_text_output(spark, args.query, args.inputs, args.output, args.work, **options)

@@ -21,10 +21,10 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count(tables.text_lines(spark, tables_dir))
 
 
-def top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent tokens, ties by word ascending; the empty token competes too. Reads
     text_lines."""
-    return words.top_words(tables.text_lines(spark, tables_dir))
+    return words.top_words(tables.text_lines(spark, tables_dir), k=k)
 
 
 def review_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.approx_distinct_words(tables.text_lines(spark, tables_dir))
 
 
-def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """``word, n_est``: the ``k`` most frequent tokens estimated with a frequent-items sketch. Reads
     text_lines."""
-    return words.approx_top_words(tables.text_lines(spark, tables_dir))
+    return words.approx_top_words(tables.text_lines(spark, tables_dir), k=k)
 
 
 def entity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,10 +89,10 @@ def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.split_fields(tables.review_file(spark, tables_dir))
 
 
-def businesses_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+def businesses_by_address(spark: SparkSession, tables_dir: str, needle: str = "Palo") -> DataFrame:
     """Complete business records whose address contains ``needle``, labelled ``'bus::' + categories + '
     ' + address``. Duplicates stay. Reads dump_lines."""
-    return records.businesses_by_address(tables.dump_lines(spark, tables_dir))
+    return records.businesses_by_address(tables.dump_lines(spark, tables_dir), needle=needle)
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +113,9 @@ def dedup_dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.dedup_dump_lines(tables.dump_lines(spark, tables_dir))
 
 
-def top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_rated(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest mean ratings, ties by business_id ascending. Reads dump_lines."""
-    return ratings.top_rated(tables.dump_lines(spark, tables_dir))
+    return ratings.top_rated(tables.dump_lines(spark, tables_dir), k=k)
 
 
 def ratings_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,10 +123,10 @@ def ratings_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.ratings_ranked(tables.dump_lines(spark, tables_dir))
 
 
-def top_rated_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_rated_details(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Means joined to side-file labels, distinct, then the ``k`` best (join before limit). Reads
     dump_lines, business_file."""
-    return ratings.top_rated_details(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir))
+    return ratings.top_rated_details(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir), k=k)
 
 
 def ratings_with_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,29 +223,37 @@ def reviews_with_business_rows(spark: SparkSession, tables_dir: str) -> DataFram
     return businesses.reviews_with_business_rows(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir))
 
 
-def reviews_in_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reviews_in_area(spark: SparkSession, tables_dir: str, needle: str = "Stanford") -> DataFrame:
     """``user_id, review_text`` of extract lines whose field 2 names a business with any side-file line
     in the area. Repeated business lines add nothing; repeated review lines stay. Reads review_file,
     business_file."""
-    return areas.reviews_in_area(tables.review_file(spark, tables_dir), tables.business_file(spark, tables_dir))
+    return areas.reviews_in_area(
+        tables.review_file(spark, tables_dir), tables.business_file(spark, tables_dir), needle=needle
+    )
 
 
-def area_reviewer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_reviewer_counts(spark: SparkSession, tables_dir: str, needle: str = "Stanford") -> DataFrame:
     """``user_id, n_reviews``: reviews each user wrote about businesses of the area. Reads review_file,
     business_file."""
-    return areas.area_reviewer_counts(tables.review_file(spark, tables_dir), tables.business_file(spark, tables_dir))
+    return areas.area_reviewer_counts(
+        tables.review_file(spark, tables_dir), tables.business_file(spark, tables_dir), needle=needle
+    )
 
 
-def reviews_by_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reviews_by_address(spark: SparkSession, tables_dir: str, needle: str = "Stanford") -> DataFrame:
     """``user_id, review_text`` (trimmed) of reviews whose business's latest address contains
     ``needle``. Reads review_file, business_file."""
-    return areas.reviews_by_address(tables.review_file(spark, tables_dir), tables.business_file(spark, tables_dir))
+    return areas.reviews_by_address(
+        tables.review_file(spark, tables_dir), tables.business_file(spark, tables_dir), needle=needle
+    )
 
 
-def top_rated_in_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_rated_in_area(spark: SparkSession, tables_dir: str, needle: str = "Stanford", k: int = 10) -> DataFrame:
     """The ``k`` best mean ratings among businesses with any side-file line in the area. Reads
     dump_lines, business_file."""
-    return areas.top_rated_in_area(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir))
+    return areas.top_rated_in_area(
+        tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir), needle=needle, k=k
+    )
 
 
 def mean_rating_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,10 +268,10 @@ def mean_rating_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.mean_rating_by_category(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir))
 
 
-def top_rated_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_rated_per_area(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """``area, rank, business_id, avg_stars``: the ``k`` best businesses of every latest area. Reads
     dump_lines, business_file."""
-    return areas.top_rated_per_area(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir))
+    return areas.top_rated_per_area(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir), k=k)
 
 
 def comma_to_pipe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,3 +159,28 @@ def test_text_mode_matches_table_mode(spark, data_root, tmp_path):
         want = [r["value"] for r in spark.read.text(from_tables).collect()]
         assert sorted(got) == sorted(want), name
     assert spark.read.text(from_text).filter(F.col("value") == "").count() == 0
+
+
+def test_cli_takes_needle_limit_and_several_business_files(spark, tmp_path):
+    """The business and review lines are made up for the test."""
+    from conftest import business, lines_df, review
+
+    from reviewlake import cli
+
+    def as_text(values):
+        path = fresh(tmp_path)
+        lines_df(spark, values).select("value").coalesce(1).write.text(path)
+        return path
+
+    old = as_text([business("b1", address="1 Elm, Menlo Park"), business("b2", address="2 Oak, Stanford")])
+    new = as_text([business("b2", address="3 Ash, Menlo Park")])
+    reviews = as_text([review("b1", "5", user_id="u1"), review("b2", "4", user_id="u2")])
+    moved, stayed, best = fresh(tmp_path), fresh(tmp_path), fresh(tmp_path)
+    cli.write_text_output(spark, "reviews_by_address", [old, new, reviews], moved, needle="Menlo")
+    assert sorted(r["value"].split("\t")[0] for r in spark.read.text(moved).collect()) == ["u1", "u2"]
+    cli.write_text_output(spark, "reviews_by_address", [new, old, reviews], stayed, needle="Menlo")
+    assert [r["value"].split("\t")[0] for r in spark.read.text(stayed).collect()] == ["u1"]
+    cli.write_text_output(spark, "top_rated", [reviews], best, k=1)
+    assert [r["value"] for r in spark.read.text(best).collect()] == ["b1\t5.0"]
+    with pytest.raises(ValueError, match="takes no needle"):
+        cli.write_text_output(spark, "word_count", [reviews], fresh(tmp_path), needle="Menlo")
