@@ -3,7 +3,7 @@ de-duplicated pass-through and incremental ingest of typed reviews.
 
 Every ``start_*`` function takes a streaming DataFrame from ``reviewlake.streaming.sources`` and
 the output and checkpoint folders, and returns the started query; every ``read_*`` function reads
-the current result back as a batch DataFrame. The plans are the batch queries' own plans applied
+the current result back as a batch DataFrame, where given from a snapshot on (``sinks.write_snapshot``). The plans are the batch queries' own plans applied
 to a stream, so a job's result over all landed files equals its batch query over the same rows.
 """
 
@@ -18,6 +18,7 @@ from reviewlake.plans import records, words
 from reviewlake.plans._sql import DUMP_FIELDS, REVIEWS, with_ctes
 from reviewlake.plans.areas import area_business_ids
 from reviewlake.sources import records as rec
+from reviewlake.sources.paths import path_exists
 from reviewlake.streaming.sinks import read_update_log, start_append, start_update_log
 
 # Spark's watermark drops an event when event_time <= max_event_time - delay. Review dates are whole
@@ -30,8 +31,8 @@ def start_entity_counts(dump: DataFrame, output_dir: str, checkpoint_dir: str, *
     return start_update_log(records.entity_counts(dump), output_dir, checkpoint_dir, **trigger)
 
 
-def read_entity_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_update_log(spark, output_dir, ["record_type"]).select("record_type", "n")
+def read_entity_counts(spark: SparkSession, output_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_update_log(spark, output_dir, ["record_type"], snapshot).select("record_type", "n")
 
 
 def start_word_count(lines: DataFrame, output_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
@@ -39,8 +40,8 @@ def start_word_count(lines: DataFrame, output_dir: str, checkpoint_dir: str, **t
     return start_update_log(words.word_count(lines), output_dir, checkpoint_dir, **trigger)
 
 
-def read_word_count(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_update_log(spark, output_dir, ["word"]).select("word", "n")
+def read_word_count(spark: SparkSession, output_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_update_log(spark, output_dir, ["word"], snapshot).select("word", "n")
 
 
 def start_ratings(dump: DataFrame, output_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
@@ -52,9 +53,9 @@ def start_ratings(dump: DataFrame, output_dir: str, checkpoint_dir: str, **trigg
     return start_update_log(sums, output_dir, checkpoint_dir, **trigger)
 
 
-def read_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_ratings(spark: SparkSession, output_dir: str, snapshot: str | None = None) -> DataFrame:
     """``business_id, n_reviews, avg_stars`` (32-bit mean) from the running sums."""
-    sums = read_update_log(spark, output_dir, ["business_id"])
+    sums = read_update_log(spark, output_dir, ["business_id"], snapshot)
     return sums.select("business_id", "n_reviews", (F.col("sum_stars") / F.col("n_reviews")).cast("float").alias("avg_stars"))
 
 
@@ -94,8 +95,8 @@ def start_daily_reviews_late(
             spark.conf.set(key, before)
 
 
-def read_daily_reviews_late(spark: SparkSession, output_dir: str) -> DataFrame:
-    counts = read_update_log(spark, output_dir, ["review_time"])
+def read_daily_reviews_late(spark: SparkSession, output_dir: str, snapshot: str | None = None) -> DataFrame:
+    counts = read_update_log(spark, output_dir, ["review_time"], snapshot)
     return counts.select(F.date_from_unix_date(F.floor(F.unix_seconds("review_time") / 86_400).cast("int")).alias("review_date"), "n_reviews")
 
 
@@ -119,15 +120,28 @@ def start_dedup_dump(dump: DataFrame, output_dir: str, checkpoint_dir: str, **tr
     return start_append(first, output_dir, checkpoint_dir, **trigger)
 
 
-def start_incremental_ingest(dump: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def start_incremental_ingest(
+    dump: DataFrame, table_dir: str, checkpoint_dir: str, known: DataFrame | None = None, **trigger
+) -> StreamingQuery:
     """Append newly landed review rows, typed as ``plans.records.typed_reviews``, to a Parquet table.
 
     A position already ingested (kept in the query's state) is skipped, so re-delivered copies never
     double a row; the file sink's commit log makes each micro-batch land exactly once. A stars value
     that is not a number fails the micro-batch that holds it.
+
+    Readers of a table that this job writes see only rows in its commit log. A folder with rows of another
+    writer is therefore refused: keep it, ingest into a new folder and pass the old rows as ``known``, whose
+    positions ``(file_name, line_no)`` are then skipped too. The two tables together hold every row once.
     """
-    typed = records.typed_reviews(dump).dropDuplicates(["file_name", "line_no"])
-    return start_append(typed, table_dir, checkpoint_dir, **trigger)
+    spark = dump.sparkSession
+    if path_exists(spark, table_dir) and not path_exists(spark, f"{table_dir.rstrip('/')}/_spark_metadata"):
+        if spark.read.text(table_dir).inputFiles():
+            raise ValueError(f"{table_dir} holds rows of another writer; use a new folder and pass them as known")
+    position = ["file_name", "line_no"]
+    typed = records.typed_reviews(dump)
+    if known is not None:
+        typed = typed.join(known.select(*position), position, "left_anti")
+    return start_append(typed.dropDuplicates(position), table_dir, checkpoint_dir, **trigger)
 
 
 def read_appended(spark: SparkSession, output_dir: str) -> DataFrame:

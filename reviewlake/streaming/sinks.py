@@ -5,6 +5,7 @@
   a second attempt holding the same rows (Spark replays a batch over the same input and state), so
   the current value of every key, its row from the highest batch id (:func:`read_update_log`), is
   the same whichever attempt it is read from. Nothing is ever overwritten or deleted.
+  :func:`write_snapshot` condenses the micro-batches so far, so that readers need only the later ones.
 * :func:`start_append` uses Spark's file sink, whose commit log in the output folder makes every
   micro-batch appear exactly once, even after a restart.
 """
@@ -15,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.operators.aggregates import latest_by_key
@@ -49,10 +51,36 @@ def start_update_log(
     return _trigger(writer, available_now, interval).start()
 
 
-def read_update_log(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current row of every key: its row from the latest micro-batch that changed it."""
+def _changes(spark: SparkSession, output_dir: str, snapshot: str | None) -> DataFrame:
+    """The rows of a log; with a snapshot its rows and those of later micro-batches."""
     log = spark.read.parquet(output_dir).drop(ATTEMPT_COLUMN)
-    return latest_by_key(log, list(keys), [BATCH_COLUMN]).drop(BATCH_COLUMN)
+    log = log.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+    if snapshot is None:
+        return log
+    known = spark.read.parquet(snapshot)
+    covered = known.agg(F.max(BATCH_COLUMN)).first()[0]
+    later = log if covered is None else log.filter(F.col(BATCH_COLUMN) > covered)
+    return later.unionByName(known)
+
+
+def read_update_log(spark: SparkSession, output_dir: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
+    """The current row of every key: its row from the latest micro-batch that changed it. With a ``snapshot``
+    only the micro-batches after it are read from the log."""
+    return latest_by_key(_changes(spark, output_dir, snapshot), list(keys), [BATCH_COLUMN]).drop(BATCH_COLUMN)
+
+
+def write_snapshot(
+    spark: SparkSession, output_dir: str, keys: Sequence[str], target: str, previous: str | None = None
+) -> None:
+    """Write the current row of every key, with its micro-batch, to the new folder ``target``.
+
+    The newest micro-batch may still be growing, so it is left to the next snapshot. ``previous`` is an
+    earlier snapshot to start from.
+    """
+    changes = _changes(spark, output_dir, previous)
+    newest = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    settled = changes.filter(F.col(BATCH_COLUMN) < F.lit(newest))
+    latest_by_key(settled, list(keys), [BATCH_COLUMN]).write.mode("errorifexists").parquet(target)
 
 
 def start_append(

@@ -13,7 +13,7 @@ from conftest import business, lines_df, record, review, rows
 from reviewlake.plans import areas, ratings, records, words
 from reviewlake.streaming import jobs as sj
 from reviewlake.streaming import sources as ss
-from reviewlake.streaming.sinks import run_to_end
+from reviewlake.streaming.sinks import run_to_end, write_snapshot
 
 DUMP_SCHEMA = "file_name STRING, line_no BIGINT, landed_at TIMESTAMP, value STRING"
 
@@ -143,3 +143,36 @@ def test_stop_mid_stream_then_restart(spark, work):
     want = {r["business_id"]: r["avg_stars"] for r in ratings.ratings_ranked(everything).collect()}
     assert {k: v[1] for k, v in got.items()} == want
     assert sum(v[0] for v in got.values()) == 15
+
+
+def test_snapshots_leave_running_results_unchanged(spark, work):
+    land = Landing(spark, work)
+    out, ck, first, second = (f"{work}/{name}" for name in ("ratings", "ck", "first", "second"))
+    for i in range(3):
+        land.add(dump_file(spark, f"d/{i}", f"2024-01-0{i + 1}", [review("b1", str(i + 1)), review(f"only{i}", "4")]))
+    run_to_end(sj.start_ratings(ss.landed_dump(spark, land.glob, 1), out, ck))
+    write_snapshot(spark, out, ["business_id"], first)
+    assert {r["business_id"] for r in spark.read.parquet(first).collect()} == {"b1", "only0", "only1"}
+    assert rows(sj.read_ratings(spark, out, first)) == rows(sj.read_ratings(spark, out))
+    land.add(dump_file(spark, "d/3", "2024-01-04", [review("b1", "5"), review("only0", "2")]))
+    run_to_end(sj.start_ratings(ss.landed_dump(spark, land.glob, 1), out, ck))
+    write_snapshot(spark, out, ["business_id"], second, previous=first)
+    want = {("b1", 4, 2.75), ("only0", 2, 3.0), ("only1", 1, 4.0), ("only2", 1, 4.0)}
+    for snapshot in (None, first, second):
+        assert {tuple(r) for r in sj.read_ratings(spark, out, snapshot).collect()} == want
+
+
+def test_ingest_keeps_the_rows_of_an_earlier_table(spark, work):
+    land = Landing(spark, work)
+    old = dump_file(spark, "d/1", "2024-01-01", [review("b1", "4"), review("b1", "5")])
+    table, added = f"{work}/table", f"{work}/added"
+    records.typed_reviews(old).write.parquet(table)
+    land.add(old.unionByName(dump_file(spark, "d/2", "2024-01-02", [review("b2", "3")])))
+    with pytest.raises(ValueError, match="another writer"):
+        sj.start_incremental_ingest(ss.landed_dump(spark, land.glob, 1), table, f"{work}/ck")
+    for name in ("d/3", "d/4"):
+        known = spark.read.parquet(table)
+        run_to_end(sj.start_incremental_ingest(ss.landed_dump(spark, land.glob, 1), added, f"{work}/ck", known=known))
+        land.add(dump_file(spark, name, "2024-01-03", [review("b2", "1")]))
+    both = spark.read.parquet(table).unionByName(sj.read_appended(spark, added))
+    assert sorted((r["file_name"], r["line_no"]) for r in both.collect()) == [("d/1", 1), ("d/1", 2), ("d/2", 1), ("d/3", 1)]
