@@ -21,30 +21,40 @@ from reviewlake.llm.storage import stored
 from reviewlake.llm.words import mix, pieces, text_buffers, word_hashes
 
 SAMPLES = 64
-_ROWS = 4096
-_TABLE = 16
+_BLOCK = 1024
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_LANES = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 
-_rng = np.random.default_rng(2)
-_LEVELS = _rng.gamma(2, 1, 1 << _TABLE).astype(np.float32)
-_LOG_C = np.log(_rng.gamma(2, 1, 1 << _TABLE)).astype(np.float32)
-_OFFSETS = _rng.random(1 << _TABLE, dtype=np.float32)
-_ONCE = _LOG_C - _LEVELS * (1 - _OFFSETS)
-_LANES = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
+def _uniforms(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers between 0 and 1 from the halves of each 64-bit hash."""
+    halves = bits.view(np.uint32).reshape(*bits.shape, 2).astype(np.float32)
+    halves += np.float32(0.5)
+    halves *= np.float32(2**-32)
+    return halves[..., 0], halves[..., 1]
 
-def _least_draws(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The draw of each term (row) in each sample (column); the least draw of a text is its sample.
 
-    Draws come from a table of gamma variates at a place hashed from the term and the sample.
+def _draws(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The draw of each term (column) in each sample (row) and the level of its weight behind it.
+
+    ``weights`` are logarithms. The gamma variates come from hashes of the whole term and the sample, so
+    different terms have different draws, however many a text has.
     """
-    place = (terms[:, None] * _LANES) >> np.uint32(32 - _TABLE)
-    draws = _ONCE[place]
-    more = np.flatnonzero(counts > 1)
-    if len(more):
-        place, weight = place[more], np.log(counts[more]).astype(np.float32)[:, None]
-        level = np.floor(weight / _LEVELS[place] + _OFFSETS[place])
-        draws[more] = _LOG_C[place] - _LEVELS[place] * (level - _OFFSETS[place] + 1)
-    return draws
+    bits = terms * _LANES
+    bits ^= bits >> np.uint64(32)
+    bits *= _FACTOR
+    bits ^= bits >> np.uint64(32)
+    a, b = _uniforms(bits)
+    steps = -np.log(a * b)
+    bits *= _FACTOR
+    bits ^= bits >> np.uint64(32)
+    a, b = _uniforms(bits)
+    draws = np.log(-np.log(a * b) + np.float32(1e-30))
+    bits *= _FACTOR
+    offsets = (bits >> np.uint64(40)).astype(np.float32) * np.float32(2**-24)
+    levels = np.floor(weights / steps + offsets)
+    draws -= steps * (levels - offsets + 1)
+    return draws, levels
 
 
 def samples(column: pa.Array) -> np.ndarray:
@@ -63,17 +73,25 @@ def samples(column: pa.Array) -> np.ndarray:
     new[first[:-1][first[:-1] < len(pairs)]] = True
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(pairs)))
-    terms = (pairs[starts] >> np.uint64(32)).astype(np.uint32)
+    terms, weights = pairs[starts], np.log(counts).astype(np.float32)
     bounds = np.searchsorted(starts, first)
-    least = np.full((len(column), SAMPLES), np.inf, np.float32)
-    owner = np.repeat(np.arange(len(column)), np.diff(bounds))
-    for at in range(0, len(terms), _ROWS):
-        rows = owner[at : at + _ROWS]
-        heads = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        found = np.minimum.reduceat(_least_draws(terms[at : at + _ROWS], counts[at : at + _ROWS]), heads)
-        least[rows[heads]] = np.minimum(least[rows[heads]], found)
-    full = np.diff(bounds) > 0
-    out[full] = (mix(least[full].view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
+    full = np.flatnonzero(np.diff(bounds))
+    least = np.full((SAMPLES, len(column)), np.inf, np.float32)
+    chosen = np.zeros((SAMPLES, len(column)), np.int64)
+    row = np.arange(SAMPLES)
+    for at in range(0, len(terms), _BLOCK):
+        draws, _ = _draws(terms[at : at + _BLOCK], weights[at : at + _BLOCK])
+        to = at + draws.shape[1]
+        for k in range(np.searchsorted(bounds, at, "right") - 1, np.searchsorted(bounds, to)):
+            a, b = max(bounds[k], at), min(bounds[k + 1], to)
+            if a < b:
+                place = draws[:, a - at : b - at].argmin(axis=1)
+                found = draws[row, a - at + place]
+                chosen[:, k] = np.where(found < least[:, k], a + place, chosen[:, k])
+                least[:, k] = np.minimum(found, least[:, k])
+    chosen = np.take(chosen, full, axis=1)
+    levels = _draws(terms[chosen], weights[chosen])[1].astype(np.int64).view(np.uint64)
+    out[full] = (mix(terms[chosen] + mix(levels)) >> np.uint64(48)).astype(np.uint16).T
     return out
 
 

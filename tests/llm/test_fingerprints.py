@@ -2,7 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
-from reviewlake.llm.fingerprints import edit_report, with_fingerprint
+import pyarrow as pa
+
+from reviewlake.llm.fingerprints import edit_report, samples, with_fingerprint
 
 
 def likeness(a, b):
@@ -33,3 +35,12 @@ def test_report_matches_edited_texts_and_real_likeness(spark):
     plain = {r.doc_id: r.fingerprint for r in with_fingerprint(rows).collect()}
     assert plain == {k: r.fingerprint for k, r in found.items()}
     assert edit_report(rows.limit(0)).collect() == []
+
+
+def test_long_texts_are_only_as_alike_as_their_words():
+    own, other = ([f"{head}{k}" for k in range(100_000)] for head in "ab")
+    texts = [own, other, own[:50_000] + other[:50_000], own + own]
+    found = samples(pa.array([" ".join(words) for words in texts]))
+    assert (found[0] == found[1]).mean() == 0
+    assert abs((found[0] == found[2]).mean() - 1 / 3) < 0.2
+    assert abs((found[0] == found[3]).mean() - 1 / 2) < 0.2
