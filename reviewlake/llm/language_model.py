@@ -6,13 +6,15 @@ are symbols of their own, others share the symbol of their first bytes. Within a
 as they are frequent in the training documents, with one count added to each and one left for unknown words,
 so the probabilities of all words add up to one.
 
-Word counts cover all training documents. The most frequent words go to every task; the others are
-joined by word. The network's weights are fitted on a sample of whole documents of at most ``SAMPLE_BYTES``.
+Word counts and the network's weights cover all training documents. The most frequent words go to every task;
+the others are joined by word. One task starts the network on about ``START_BYTES`` of whole documents. All others
+follow in ``ROUNDS`` rounds: each task trains the network on its own documents, then the weights are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +26,14 @@ from reviewlake.llm.recurrent import SYMBOLS, GatedNetwork
 from reviewlake.llm.storage import stored
 from reviewlake.llm.words import hash_spans, lists, pieces, text_buffers, word_spans
 
-SAMPLE_BYTES = 6 << 20
+START_BYTES = 4 << 20
+ROUNDS = 2
+TASK_BYTES = 16 << 20
 SENT_WORDS = 1 << 17
 OWN_SYMBOLS = 96
 PREFIX_BYTES = 3
 PIECE = 16 << 20
+BATCH_SYMBOLS = 1 << 21
 
 
 class WordTable(NamedTuple):
@@ -80,7 +85,48 @@ def _sequences(column: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarr
     return out, first + np.arange(len(first)), hashes, place
 
 
-def train(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
+def _trained(docs: DataFrame, table: WordTable, network: GatedNetwork) -> GatedNetwork:
+    """``network`` after every task has trained it on its own texts: the mean of their weights by symbols learned."""
+    sent = docs.sparkSession.sparkContext.broadcast((table, network))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, before = sent.value
+        own, waiting = deepcopy(before), []
+
+        def learn() -> None:
+            if own.learned:
+                own.fit(waiting, epochs=1, least_windows=1, rate=0.003)
+            else:
+                own.fit(waiting)
+
+        for piece in pieces(batches, limit=PIECE):
+            found, first, _, _ = _sequences(piece.column("text"), table)
+            waiting += [found[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+            if sum(map(len, waiting)) >= BATCH_SYMBOLS:
+                learn()
+                waiting.clear()
+        if waiting:
+            learn()
+        if own.learned > before.learned:
+            weights = [pa.array([w.tobytes()], pa.binary()) for w in own.weights.values()]
+            learned = pa.array([own.learned - before.learned])
+            yield pa.RecordBatch.from_arrays([learned, *weights], names=["learned", *own.weights])
+
+    schema = ", ".join(["learned long", *[f"{k} binary" for k in network.weights]])
+    learned, sums = 0, {k: np.zeros(w.shape) for k, w in network.weights.items()}
+    for row in stored(docs.select("text").mapInArrow(run, schema), "network-weights").toLocalIterator():
+        learned += row.learned
+        for k, total in sums.items():
+            total += row.learned * np.frombuffer(row[k], np.float32).reshape(total.shape)
+    if not learned:
+        return network
+    mean = deepcopy(network)
+    mean.learned += learned
+    mean.weights = {k: (total / learned).astype(np.float32) for k, total in sums.items()}
+    return mean
+
+
+def train(docs: DataFrame, start_bytes: int = START_BYTES) -> LanguageModel:
     """A model of ``docs (doc_id, text, ...)``. Null texts count as empty; without documents every word is unknown."""
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = docs.select("text").mapInArrow(_counted, "word long, shared long, n long")
@@ -102,19 +148,13 @@ def train(docs: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     np.subtract.at(symbol_sizes, shared_by, sizes[:OWN_SYMBOLS] + 1)
     np.add.at(symbol_sizes, symbols[:OWN_SYMBOLS], sizes[:OWN_SYMBOLS] + 1)
 
-    share = min(1.0, sample_bytes / max(1, length))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    sample = docs.filter(drawn).select("text", F.xxhash64("doc_id", "text").alias("h"), F.octet_length("text").alias("n"))
-    texts, left = [], 2 * sample_bytes
-    for row in sample.orderBy("h").limit(max(1, sample_bytes // 64)).toLocalIterator():
-        left -= row.n
-        if left < 0:
-            break
-        texts.append(row.text)
-    network = GatedNetwork()
-    if texts:
-        found, first, _, _ = _sequences(pa.array(texts, pa.string()), table)
-        network.fit([found[a:b] for a, b in zip(first[:-1], first[1:], strict=True)])
+    start = min(1.0, start_bytes / max(1, length))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    network = _trained(docs.filter(place < start).repartition(1), table, GatedNetwork())
+    for k in range(ROUNDS if start < 1 else 0):
+        low, high = (start + (1 - start) * n / ROUNDS for n in (k, k + 1))
+        own = docs.filter((place >= low) & (place < high if k < ROUNDS - 1 else F.lit(True)))
+        network = _trained(own.coalesce(1 + length // TASK_BYTES), table, network)
     return LanguageModel(counts, documents, tokens, distinct, table, symbol_sizes, network)
 
 

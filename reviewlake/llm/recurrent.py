@@ -25,11 +25,14 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 class GatedNetwork:
-    """Weights: ``inputs`` by symbol, ``recurrent`` for both gates and the candidate, and the two output layers."""
+    """Weights: ``inputs`` by symbol, ``recurrent`` for both gates and the candidate, and the two output layers.
+
+    ``learned`` counts the symbols of all texts that the weights were fitted on.
+    """
 
     def __init__(self, size: int = 32):
         rng = np.random.default_rng(3)
-        self.size = size
+        self.size, self.learned = size, 0
         self.weights = {
             "inputs": rng.normal(0, 0.1, (SYMBOLS + 1, 3 * size)),
             "recurrent": rng.normal(0, size**-0.5, (size, 3 * size)),
@@ -82,12 +85,14 @@ class GatedNetwork:
         """Trains on symbol sequences by backpropagation through ``WINDOW`` steps; states go on to the next window.
 
         Up to 128 streams of texts are read side by side. Small samples are read more than ``epochs`` times, until
-        the network has seen ``least_windows`` windows.
+        the network has seen ``least_windows`` windows. A network that has learned before goes on from its weights.
         """
         length = sum(map(len, texts))
         lanes = min(128, max(1, length // 512))
         epochs = max(epochs, -(-least_windows * WINDOW * lanes // max(1, length)))
-        self._start_from_frequencies(np.concatenate(texts))
+        if not self.learned:
+            self._start_from_frequencies(np.concatenate(texts))
+        self.learned += length
         rng = np.random.default_rng(5)
         moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in self.weights.items()}
         count = 0

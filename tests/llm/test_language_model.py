@@ -55,3 +55,11 @@ def test_training_without_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = language_model.scores(docs, language_model.train(docs.limit(0))).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score <= 0
+
+
+def test_network_learns_from_every_document(spark):
+    docs = spark.createDataFrame(corpus(), "doc_id long, text string, score string")
+    long = spark.createDataFrame([(1000, "kaar kait " * 5000, "x")], docs.schema)
+    for rows in (docs, docs.union(long), long):
+        model = language_model.train(rows, 2000)
+        assert model.network.learned == model.tokens
