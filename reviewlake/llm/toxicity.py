@@ -165,22 +165,25 @@ def train(
     """A classifier of ``docs (doc_id, text, lang)`` for ``labels (doc_id, toxic)``.
 
     Trains on at most ``most_rows`` labelled documents and ``most_bytes`` bytes of whole texts, taken in order of
-    a hash of their ids; every fifth of them is kept back to set the thresholds. Labels other than 0
-    and 1 and labels without a document are ignored. Without labels of both kinds the scores of all
-    documents are the same.
+    a hash of their ids. Texts that no longer fit are left out and later ones still taken; every fifth one
+    taken is kept back to set the thresholds. Labels other than 0 and 1 and labels without a document are
+    ignored. Without labels of both kinds the scores of all documents are the same.
     """
     known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id", F.lit("sample"))
     known = known.orderBy(order, "doc_id").limit(most_rows)
     rows = docs.select("doc_id", "text", "lang").join(F.broadcast(known), "doc_id")
     sizes = rows.select("doc_id", order.alias("o"), F.coalesce(F.octet_length("text"), F.lit(0)).alias("n")).toPandas()
-    sizes = sizes.sort_values(["o", "doc_id"])
-    kept = sizes.doc_id[sizes.n.cumsum() <= most_bytes]
+    kept, left = [], most_bytes
+    for (_, doc_id), size in sizes.groupby(["o", "doc_id"]).n.sum().items():
+        if size <= left:
+            kept.append(int(doc_id))
+            left -= size
     model = Classifier()
-    if not len(kept):
+    if not kept:
         return model
     spark = docs.sparkSession
-    kept = spark.createDataFrame([(int(k),) for k in kept.unique()], "doc_id long")
+    kept = spark.createDataFrame([(k,) for k in kept], "doc_id long")
     sample = rows.join(F.broadcast(kept), "doc_id").orderBy(order, "doc_id").toArrow().combine_chunks()
     sample_labels = sample.column("toxic").to_numpy().astype(np.int64)
     sets = []

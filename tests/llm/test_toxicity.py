@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from reviewlake.llm import toxicity
 
 
@@ -34,3 +36,12 @@ def test_without_labels_all_scores_are_the_same(spark):
     model = toxicity.train(docs, labels.limit(0))
     assert len({r.toxicity > 0.5 for r in toxicity.with_scores(docs, model).collect()}) == 1
     assert toxicity.with_scores(docs.limit(0), model).collect() == []
+
+
+def test_a_text_too_long_for_the_sample_does_not_end_it(spark):
+    docs, labels = sample(spark)
+    first = labels.filter("toxic = 0").orderBy(F.xxhash64("doc_id", F.lit("sample"))).first().doc_id
+    longer = F.when(F.col("doc_id") == first, F.repeat("text", 5000)).otherwise(F.col("text"))
+    model = toxicity.train(docs.withColumn("text", longer), labels, most_bytes=1_000_000)
+    found = toxicity.with_scores(docs.filter("doc_id < 600"), model).withColumn("out", toxicity.rejected(model)).collect()
+    assert sum(r.out == (r.doc_id % 5 == 0) for r in found) > 0.95 * len(found)
