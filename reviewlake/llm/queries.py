@@ -15,9 +15,11 @@ from reviewlake.llm import (
     decontamination,
     fingerprints,
     language_model,
+    lexical_search,
     mixing,
     ngram_join,
     repeated_runs,
+    repetition,
     sharding,
     token_counts,
     toxicity,
@@ -27,6 +29,8 @@ from reviewlake.sources.tables import read_table
 MIX_WEIGHTS = (5, 2, 1)
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
+MIN_WORDS = 10
+MAX_REPEATED = 20
 
 
 def _held_out(parts: int) -> Column:
@@ -107,3 +111,26 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are long enough and free of repetition, with the measures behind the verdict."""
+    found = repetition.measures(read_table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+    return found.withColumn("base_failed", failed).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        (~F.col("base_failed") & ~repetition.low_quality()).alias("kept"),
+        "dup_line_chars",
+        "repeated_chars",
+    )
