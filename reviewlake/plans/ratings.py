@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.functions.numbers import float_text
-from reviewlake.operators.aggregates import count_by, float_mean
+from reviewlake.operators.aggregates import count_by, distinct_rows, mean_by
+from reviewlake.operators.columns import format_numbers, with_label
 from reviewlake.operators.ordering import sort_by_value, top_k, top_k_text
 from reviewlake.operators.sets import union_tagged
 from reviewlake.operators.sketches import approx_distinct, approx_quantiles
@@ -24,7 +24,7 @@ from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, LABELS, MEANS, R
 
 def business_means(reviews: DataFrame) -> DataFrame:
     """``business_id, avg_stars``: 32-bit mean of stars per business id, from typed review rows."""
-    return reviews.groupBy("business_id").agg(float_mean("stars").alias("avg_stars"))
+    return mean_by(reviews, "business_id", "stars", "avg_stars")
 
 
 def dump_means(dump: DataFrame) -> DataFrame:
@@ -42,22 +42,17 @@ def top_rated(dump: DataFrame, k: int = 10) -> DataFrame:
     return top_k(dump_means(dump), "avg_stars", "business_id", k)
 
 
-def detail_label(business_id: Column | str, address: Column | str, categories: Column | str) -> Column:
-    """``id + ' ' + address + ' ' + categories``; a missing part stays an empty string between spaces."""
-    parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")) for c in (business_id, address, categories)]
-    return F.concat_ws(" ", *parts)
-
-
 def business_labels(business_lines: DataFrame) -> DataFrame:
-    """``business_id, label`` for every side-file line (key untrimmed, no width check)."""
+    """``business_id, label`` for every side-file line (key untrimmed, no width check). The label is id, address
+    and categories; a missing part stays an empty string between spaces."""
     b = rec.business_lines(business_lines)
-    return b.select("business_id", detail_label("business_id", "address", "categories").alias("label"))
+    return with_label(b, "label", ["business_id", "address", "categories"]).select("business_id", "label")
 
 
 def labelled_means(means: DataFrame, business_lines: DataFrame) -> DataFrame:
     """Distinct ``label, avg_stars`` pairs of means joined to every side-file line of their id."""
     joined = means.join(business_labels(business_lines), "business_id", "inner")
-    return joined.select("label", "avg_stars").distinct()
+    return distinct_rows(joined, ["label", "avg_stars"])
 
 
 def rank_labelled(pairs: DataFrame, k: int | None = None, order: str = "numeric") -> DataFrame:
@@ -168,7 +163,7 @@ def sampled_top_rated(dump: DataFrame, fraction: float = 0.1, seed: int = 17, k:
 def tagged_union(dump: DataFrame, business_lines: DataFrame) -> DataFrame:
     """``join_key, source, payload``: means tagged 'A' (payload = report text of the mean) and every
     side-file line tagged 'B' (payload = its detail label), duplicates kept."""
-    means = dump_means(dump).select(F.col("business_id").alias("join_key"), float_text("avg_stars").alias("payload"))
+    means = format_numbers(dump_means(dump), ["avg_stars"]).toDF("join_key", "payload")
     labels = business_labels(business_lines).select(F.col("business_id").alias("join_key"), F.col("label").alias("payload"))
     return union_tagged({"A": means, "B": labels})
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from reviewlake.functions.fields import COMPLETE_FIELDS, n_fields
 from reviewlake.functions.numbers import valid_number
 from reviewlake.operators.aggregates import count_by
-from reviewlake.operators.filters import containing
+from reviewlake.operators.columns import with_label
+from reviewlake.operators.filters import containing, of_type
 from reviewlake.sources import records as rec
 from reviewlake.plans._sql import BUSINESS_FIELDS, DUMP_FIELDS, NUMBER_PATTERN, REVIEWS, ctl_trim, date_of, split_fields as sql_split_fields, with_ctes
 
 
 def entity_counts(dump: DataFrame) -> DataFrame:
     """``record_type, n``: complete lines of each known type (business, review, user)."""
-    known = rec.complete_records(dump).filter(F.col("record_type").isin(*rec.KNOWN_TYPES))
-    return count_by(known, "record_type", "n")
+    return count_by(of_type(rec.complete_records(dump), *rec.KNOWN_TYPES), "record_type", "n")
 
 
 def record_type_profile(dump: DataFrame) -> DataFrame:
@@ -62,8 +62,7 @@ def businesses_by_address(dump: DataFrame, needle: str = "Palo") -> DataFrame:
     """Complete business records whose address contains ``needle``, labelled
     ``'bus::' + categories + ' ' + address``. Duplicates stay."""
     hits = containing(rec.business_records(dump), "address", needle)
-    label = F.concat(F.lit("bus::"), F.coalesce("categories", F.lit("")), F.lit(" "), F.coalesce("address", F.lit("")))
-    return hits.select("business_id", label.alias("label"))
+    return with_label(hits, "label", ["categories", "address"], prefix="bus::").select("business_id", "label")
 
 
 def repeated_lines(dump: DataFrame) -> DataFrame:

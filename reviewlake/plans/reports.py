@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +36,14 @@ def rating_report_roundtrip(spark: SparkSession, dump: DataFrame, path: str) ->
 
 
 def _input_id(dump: DataFrame) -> str:
-    """Tells inputs apart by the files that they are read from."""
-    return hashlib.sha256("\n".join(sorted(dump.inputFiles())).encode()).hexdigest()
+    """Tells inputs apart by the files that they are read from: names, sizes and times of change. Rows that are
+    not read from files have no identity and give ''."""
+    files = [unquote(name) for name in dump.inputFiles()]
+    if not files:
+        return ""
+    found = dump.sparkSession.read.format("binaryFile").load(files)
+    listed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(v) for v in found.agg(F.count(F.lit(1)), F.sum(listed)).first())
 
 
 def write_means_stage(spark: SparkSession, dump: DataFrame, work_dir: str) -> str:
@@ -98,11 +104,14 @@ def resumable_top_rated_details(
 
     Stage one runs only when ``work_dir`` holds no complete means; stage two always reads the
     written means back, so a rerun after a stop between the stages gives the same rows. Means that were
-    made from other input files are refused. With
-    ``output`` the final ``label<TAB>avg_stars`` report is written to that new folder.
+    made from other input files, or from files that have changed since, are refused, and so is resuming with
+    a ``dump`` that isn't read from files. With ``output`` the final ``label<TAB>avg_stars`` report is written to
+    that new folder.
     """
     if not means_stage_complete(spark, work_dir):
         write_means_stage(spark, dump, work_dir)
+    elif not dump.inputFiles():
+        raise RuntimeError(f"can't tell whether the intermediate means in {work_dir} are of this dump; use a new folder")
     ranked = rank_labelled(labelled_means(read_means_stage(spark, work_dir, dump), business_lines), k)
     if output is not None:
         write_key_values(ranked, output, "label", "avg_stars")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.fields import RECORD_SEPARATOR, split_record
+from reviewlake.functions.fields import RECORD_SEPARATOR
+from reviewlake.sources.records import with_fields
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -51,5 +52,4 @@ def read_ordered(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = RECORD_SEPARATOR) -> DataFrame:
     """Record lines of text files as ``file_name, value, fields`` (split at every ``sep``, trailing
     empty fields dropped). Quotes are ordinary characters; lines are read whole, never as CSV."""
-    lines = read_lines(spark, path)
-    return lines.withColumn("fields", split_record("value", sep))
+    return with_fields(read_lines(spark, path), sep=sep)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import business, review
-from reviewlake.operators import aggregates, columns, joins, ordering, sets
+from reviewlake.operators import aggregates, columns, filters, joins, ordering, sets
 from reviewlake.sources import text
 
 
@@ -33,6 +33,15 @@ def test_parse_format_label_trim(spark):
     assert [r["label"] for r in labelled.collect()] == ["bus::x ", "bus::y z"]
 
 
+def test_complete_records_and_types(spark):
+    values = [(["a"] * 24, "review"), (["a"] * 23, "review"), ([], "user"), (["a"] * 30, "Review"), (["a"] * 24, "user "), (None, None)]
+    df = spark.createDataFrame(values, "fields ARRAY<STRING>, record_type STRING")
+    assert sorted(len(r.fields) for r in filters.keep_complete(df).collect()) == [24, 24, 30]
+    assert filters.keep_complete(df, min_fields=23).count() == 4
+    assert [len(r.fields) for r in filters.of_type(df, "review").collect()] == [24, 23]
+    assert filters.of_type(df, "review", "user").count() == 3
+
+
 def test_read_delimited_and_tokenize(spark, tmp_path):
     path = write_text(tmp_path / "dump.txt", [review("b1", "4"), '"quoted::still""::split', "a:::"])
     rows = {r["value"]: r["fields"] for r in text.read_delimited(spark, path).collect()}

@@ -35,8 +35,15 @@ def test_read_key_values_ignores_extra_fields(spark, tmp_path):
     assert sorted(tuple(r) for r in read_key_values(spark, path).collect()) == [("a", "1"), ("b", None)]
 
 
+def from_files(df, tmp_path):
+    """``df`` written as Parquet and read back: resuming needs files to recognise its input by."""
+    path = fresh(tmp_path)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def test_resumable_ranking_resumes_and_refuses_incomplete(spark, tmp_path):
-    dump = lines_df(spark, [review("b1", "5"), review("b2", "3"), review("b2", "4")], landed_at=T)
+    dump = from_files(lines_df(spark, [review("b1", "5"), review("b2", "3"), review("b2", "4")], landed_at=T), tmp_path)
     side = lines_df(spark, [business("b1", "A"), business("b2", "B")])
     expected = rows(ratings.top_rated_details(dump, side))
     work = fresh(tmp_path)
@@ -62,6 +69,22 @@ def test_means_of_another_input_are_refused(spark, tmp_path):
         reports.resumable_top_rated_details(spark, second, side, work)
 
 
+def test_means_of_a_rewritten_file_are_refused(spark, tmp_path):
+    side = lines_df(spark, [business("b1", "A")])
+    source, work = tmp_path / "a dump", fresh(tmp_path)
+    for stars in ("5", "1"):
+        source.write_text(review("b1", stars) + "\n", encoding="utf-8")
+        os.utime(source, (1_700_000_000 + int(stars),) * 2)
+        dump = spark.read.text(str(source))
+        if stars == "5":
+            assert reports.resumable_top_rated_details(spark, dump, side, work).first()["avg_stars"] == 5.0
+            assert reports.resumable_top_rated_details(spark, dump, side, work).first()["avg_stars"] == 5.0
+    with pytest.raises(RuntimeError, match="another input"):
+        reports.resumable_top_rated_details(spark, dump, side, work)
+    with pytest.raises(RuntimeError, match="can't tell"):
+        reports.resumable_top_rated_details(spark, lines_df(spark, [review("b1", "5")]), side, work)
+
+
 def test_half_written_markers_are_ignored(spark, tmp_path):
     dump, side = lines_df(spark, [review("b1", "5")], landed_at=T), lines_df(spark, [business("b1", "A")])
     work, table = fresh(tmp_path), fresh(tmp_path)
