@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.plans import areas, businesses, categories, dimension, prediction, records, reports, words
-from reviewlake.plans import ratings
+from reviewlake.plans import areas, bursts, businesses, categories, dimension, prediction, ratings, recommendations, records, reports
+from reviewlake.plans import reviewers, words
 from reviewlake.sources import tables
 from reviewlake.sources.paths import new_work_dir
 
@@ -303,6 +303,52 @@ def business_dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     return dimension.read_business_table(spark, table)
 
 
+def adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``business_id, n_reviews, adjusted_stars``: ratings freed of how generous or strict each business's users
+    are. Reads dump_lines."""
+    return reviewers.adjusted_ratings(tables.dump_lines(spark, tables_dir))
+
+
+def businesses_sharing_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``business_a, business_b, n_shared, overlap``: pairs of businesses a tenth or more of whose users reviewed
+    both. Reads dump_lines."""
+    return reviewers.businesses_sharing_reviewers(tables.dump_lines(spark, tables_dir))
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``user_id, rank, business_id, score``: ten businesses for every user that they have not reviewed. Reads
+    dump_lines."""
+    return recommendations.business_recommendations(tables.dump_lines(spark, tables_dir))
+
+
+def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``business_id, first_date, last_date, n_reviews, avg_stars``: series of reviews with gaps of at most 7 days.
+    Reads dump_lines."""
+    return bursts.review_bursts(tables.dump_lines(spark, tables_dir))
+
+
+def rating_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean ratings by area, category and month with every subtotal. Reads dump_lines, business_file."""
+    return areas.rating_subtotals(tables.dump_lines(spark, tables_dir), tables.business_file(spark, tables_dir))
+
+
+def word_rating_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, quarter, n_reviews, avg_stars``: mean stars of the reviews that use each word, per quarter. Reads
+    dump_lines."""
+    return words.word_rating_trends(tables.dump_lines(spark, tables_dir))
+
+
+def business_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``business_id, rank, word, n_reviews, score``: the ten words each business is known for. Reads dump_lines."""
+    return words.business_keywords(tables.dump_lines(spark, tables_dir))
+
+
+def ratings_at_each_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``business_id, address, n_reviews, avg_stars``: mean stars of each business at each of its addresses. Reads
+    dump_lines."""
+    return businesses.ratings_at_each_address(tables.dump_lines(spark, tables_dir))
+
+
 def star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains on the dump's review rows, predicts the review extract's stars."""
     return prediction.star_prediction(tables.dump_lines(spark, tables_dir), tables.review_file(spark, tables_dir))

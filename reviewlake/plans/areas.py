@@ -101,6 +101,41 @@ def mean_rating_by_category(dump: DataFrame, business_lines: DataFrame) -> DataF
     )
 
 
+def rating_subtotals(dump: DataFrame, business_lines: DataFrame) -> DataFrame:
+    """``area, category, month, all_areas, all_categories, all_months, n_reviews, avg_stars``: mean ratings of every
+    combination and of every subtotal.
+
+    In a subtotal the columns that it sums over are null and flagged. A review counts under each category of its
+    business but once in rows over all categories, so those rows are summed apart from the others. Reviews are
+    reduced to one row per business and month before the join.
+    """
+    monthly = (
+        rec.review_rows(dump)
+        .select("business_id", F.trunc("review_date", "month").alias("month"), F.col("stars").cast("double").alias("stars"))
+        .groupBy("business_id", "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
+    )
+    latest = latest_business_address(business_lines).select("business_id", "area", business_category_list(F.col("categories")).alias("cats"))
+    joined = monthly.join(latest, "business_id")
+    listed = joined.select("area", F.explode("cats").alias("category"), "month", "n", "s")
+
+    def totals(rows: DataFrame, *fixed: str) -> DataFrame:
+        area, month, own = F.col("area"), F.col("month"), [F.col(c) for c in fixed]
+        sets = [[*own, area, month], [*own, area], [*own, month], own]
+        return rows.groupingSets(sets, *own, area, month).agg(
+            (F.grouping("area") == 1).alias("all_areas"),
+            (F.grouping("month") == 1).alias("all_months"),
+            F.sum("n").cast("long").alias("n_reviews"),
+            (F.sum("s") / F.sum("n")).alias("avg_stars"),
+        )
+
+    by_category = totals(listed, "category").withColumn("all_categories", F.lit(False))
+    overall = totals(joined).withColumns({"category": F.lit(None).cast("string"), "all_categories": F.lit(True)})
+    return by_category.unionByName(overall).filter("n_reviews > 0").select(
+        "area", "category", "month", "all_areas", "all_categories", "all_months", "n_reviews", "avg_stars"
+    )
+
+
 def top_rated_per_area(dump: DataFrame, business_lines: DataFrame, k: int = 3) -> DataFrame:
     """``area, rank, business_id, avg_stars``: the ``k`` best businesses of every latest area."""
     areas = latest_business_address(business_lines).select("business_id", "area")
@@ -147,3 +182,16 @@ MEAN_RATING_BY_CATEGORY_SQL = with_ctes(DUMP_FIELDS, REVIEWS, LATEST) + (
     "SELECT c.category, count(*) AS n_reviews, avg(CAST(r.stars AS DOUBLE)) AS avg_stars "
     "FROM reviews r JOIN cats c ON r.business_id = c.business_id GROUP BY c.category"
 )
+
+RATING_SUBTOTALS_SQL = with_ctes(DUMP_FIELDS, REVIEWS, LATEST) + """, placed AS (
+  SELECT l.area, l.categories, CAST(date_trunc('month', r.review_date) AS DATE) AS month, CAST(r.stars AS DOUBLE) AS stars
+  FROM reviews r JOIN latest l ON r.business_id = l.business_id),
+listed AS (
+  SELECT area, month, stars, unnest(list_distinct(list_filter(list_transform(string_split(categories, ','),
+         lambda x: trim(x, ' ')), lambda x: x <> ''))) AS category FROM placed WHERE categories IS NOT NULL)
+SELECT area, category, month, grouping(area) = 1 AS all_areas, false AS all_categories, grouping(month) = 1 AS all_months,
+       count(*) AS n_reviews, avg(stars) AS avg_stars
+FROM listed GROUP BY GROUPING SETS ((category, area, month), (category, area), (category, month), (category))
+UNION ALL
+SELECT area, NULL, month, grouping(area) = 1, true, grouping(month) = 1, count(*), avg(stars)
+FROM placed GROUP BY GROUPING SETS ((area, month), (area), (month), ()) HAVING count(*) > 0"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.fields import field
@@ -95,6 +95,26 @@ def reviews_with_business_rows(dump: DataFrame, business_lines: DataFrame) -> Da
     )
 
 
+def ratings_at_each_address(dump: DataFrame) -> DataFrame:
+    """``business_id, address, n_reviews, avg_stars``: mean stars of each business at each address it had.
+
+    A review belongs to the address of the last business row before it, in order of arrival, or to a null one.
+    Business rows become spans between one address and the next, and each review is joined to the span it lies
+    in, so a business's reviews are never sorted or gathered; those of a much reviewed one can be split over tasks.
+    """
+    arrival = F.struct("landed_at", "file_name", "line_no")
+    reviews = rec.review_rows(dump).select("business_id", arrival.alias("at"), F.col("stars").cast("double").alias("stars"))
+    moves = rec.business_records(dump).select("business_id", arrival.alias("since"), "address").distinct()
+    by_arrival = Window.partitionBy("business_id").orderBy("since")
+    spans = moves.withColumn("until", F.lead("since").over(by_arrival))
+    first = moves.groupBy("business_id").agg(F.min("since").alias("until"))
+    missing = {name: F.lit(None).cast(moves.schema[name].dataType) for name in ("since", "address")}
+    spans = spans.unionByName(first.withColumns(missing)).withColumnRenamed("business_id", "moved_id")
+    inside = (F.col("since").isNull() | (F.col("at") > F.col("since"))) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    placed = reviews.join(spans, (F.col("business_id") == F.col("moved_id")) & inside, "left")
+    return placed.groupBy("business_id", "address").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("avg_stars"))
+
+
 # What the queries above return, stated in DuckDB SQL over the raw tables.
 LATEST_BUSINESS_ADDRESS_SQL = with_ctes(LATEST) + (
     "SELECT business_id, address, area, categories, file_name, line_no FROM latest"
@@ -119,3 +139,13 @@ REVIEWS_WITH_BUSINESS_ROWS_SQL = with_ctes(DUMP_FIELDS, REVIEWS, BUSINESS_FIELDS
     "b.file_name AS business_file_name, b.line_no AS business_line_no, b.f[4] AS address "
     "FROM reviews r JOIN business_fields b ON r.business_id = b.f[3]"
 )
+
+RATINGS_AT_EACH_ADDRESS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + """, moves AS (
+  SELECT DISTINCT f[3] AS business_id, landed_at, file_name, line_no, f[4] AS address
+  FROM dump_fields WHERE len(f) >= 24 AND f[23] = 'business'),
+placed AS (
+  SELECT r.business_id, CAST(r.stars AS DOUBLE) AS stars, (
+    SELECT first(m.address ORDER BY m.landed_at DESC, m.file_name DESC, m.line_no DESC) FROM moves m
+    WHERE m.business_id = r.business_id AND (m.landed_at, m.file_name, m.line_no) < (r.landed_at, r.file_name, r.line_no)
+  ) AS address FROM reviews r)
+SELECT business_id, address, count(*) AS n_reviews, avg(stars) AS avg_stars FROM placed GROUP BY business_id, address"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.operators.joins import broadcast_semi_join
-from reviewlake.plans import records, words
+from reviewlake.plans import bursts, records, words
 from reviewlake.plans._sql import DUMP_FIELDS, REVIEWS, with_ctes
 from reviewlake.plans.areas import area_business_ids
 from reviewlake.sources import records as rec
@@ -120,6 +120,33 @@ def start_dedup_dump(dump: DataFrame, output_dir: str, checkpoint_dir: str, **tr
     return start_append(first, output_dir, checkpoint_dir, **trigger)
 
 
+def start_dedup_dump_bounded(
+    dump: DataFrame, output_dir: str, checkpoint_dir: str, remember: str = "72 hours", **trigger
+) -> StreamingQuery:
+    """Like :func:`start_dedup_dump` for an endless stream: a position is forgotten once the newest ``landed_at`` is
+    ``remember`` later than its first delivery.
+
+    Copies must land within that time, and rows in order of ``landed_at`` up to that delay; later ones may be passed
+    on again or dropped. Of copies in one micro-batch any may be passed on, so take one delivery per micro-batch
+    where their times matter. Remembered positions survive a restart.
+    """
+    first = dump.withWatermark("landed_at", remember).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    return start_append(first.select("file_name", "line_no", "landed_at", "value"), output_dir, checkpoint_dir, **trigger)
+
+
+def start_review_bursts(dump: DataFrame, output_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+    """Running review count and star sum per business and date; bursts are found on read, so that a review that
+    comes late still joins two of them. State grows with the days that businesses have reviews on."""
+    return start_update_log(bursts.daily_ratings(dump), output_dir, checkpoint_dir, **trigger)
+
+
+def read_review_bursts(
+    spark: SparkSession, output_dir: str, snapshot: str | None = None, gap_days: int = bursts.GAP_DAYS
+) -> DataFrame:
+    """The bursts of all reviews so far, as ``plans.bursts.review_bursts`` gives them."""
+    return bursts.bursts_of_days(read_update_log(spark, output_dir, ["business_id", "review_date"], snapshot), gap_days)
+
+
 def start_incremental_ingest(
     dump: DataFrame, table_dir: str, checkpoint_dir: str, known: DataFrame | None = None, **trigger
 ) -> StreamingQuery:
@@ -171,3 +198,13 @@ SELECT d.review_date, count(*) AS n_reviews FROM dated d JOIN marks m ON d.file_
 WHERE m.wm IS NULL OR d.review_date >= m.wm GROUP BY d.review_date"""
 
 INCREMENTAL_DUMP_INGEST_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + "SELECT DISTINCT * FROM reviews"
+
+DEDUP_DELIVERIES_SQL = """SELECT file_name, line_no, min(landed_at) AS landed_at, first(value) AS value
+FROM dump_deliveries GROUP BY file_name, line_no"""
+
+# The newest running rating of each business, with the file that brought it.
+NEWEST_RUNNING_RATINGS_SQL = with_ctes(DUMP_FIELDS, REVIEWS) + """, files AS (
+  SELECT file_name, min(landed_at) AS landed_at FROM dump_lines GROUP BY file_name)
+SELECT r.business_id, count(*) AS n_reviews, CAST(avg(r.stars) AS FLOAT) AS avg_stars,
+       first(f.file_name ORDER BY f.landed_at DESC, f.file_name DESC) AS file_name, max(f.landed_at) AS landed_at
+FROM reviews r JOIN files f ON r.file_name = f.file_name GROUP BY r.business_id"""

@@ -4,8 +4,9 @@
   new folder ``<output>/batch_id=<n>/attempt=<id>``. A micro-batch replayed after a failure writes
   a second attempt holding the same rows (Spark replays a batch over the same input and state), so
   the current value of every key, its row from the highest batch id (:func:`read_update_log`), is
-  the same whichever attempt it is read from. Nothing is ever overwritten or deleted.
-  :func:`write_snapshot` condenses the micro-batches so far, so that readers need only the later ones.
+  the same whichever attempt it is read from. Nothing is ever overwritten.
+  :func:`write_snapshot` condenses the micro-batches so far, so that readers need only the later ones;
+  :func:`compact_log` replaces them by their newest rows in the log itself.
 * :func:`start_append` uses Spark's file sink, whose commit log in the output folder makes every
   micro-batch appear exactly once, even after a restart.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.operators.aggregates import latest_by_key
+from reviewlake.sources.paths import made, remove_made, subfolders
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
@@ -31,6 +33,10 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def _new_attempt(output_dir: str, batch_id: int) -> str:
+    return made(f"{output_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}")
+
+
 def start_update_log(
     updates: DataFrame,
     output_dir: str,
@@ -43,7 +49,7 @@ def start_update_log(
     out = output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}")
+        batch.write.mode("errorifexists").parquet(_new_attempt(out, batch_id))
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if name:
@@ -83,6 +89,38 @@ def write_snapshot(
     latest_by_key(settled, list(keys), [BATCH_COLUMN]).write.mode("errorifexists").parquet(target)
 
 
+def write_log(entries: DataFrame, output_dir: str) -> None:
+    """Write a new log at once from ``entries``, whose ``batch_id`` says which micro-batch each row belongs to."""
+    attempt = f"a{uuid.uuid4().hex}"
+    rows = entries.withColumn(ATTEMPT_COLUMN, F.lit(attempt))
+    rows.repartition(BATCH_COLUMN).write.partitionBy(BATCH_COLUMN, ATTEMPT_COLUMN).parquet(output_dir)
+    for batch in subfolders(entries.sparkSession, output_dir):
+        made(f"{output_dir.rstrip('/')}/{batch}/{ATTEMPT_COLUMN}={attempt}")
+
+
+def compact_log(spark: SparkSession, output_dir: str, keys: Sequence[str], closed: bool = False) -> list[str]:
+    """Replace the log's micro-batches by the newest row of every key; readers see the same as before.
+
+    The newest micro-batch may still be growing, so it is left alone unless the log is ``closed``, with no stream
+    writing to it. The newest rows are written first, as another attempt of the last micro-batch they cover; only
+    then are superseded folders deleted. A stop in between leaves every newest row in place, at worst twice, and
+    streams can go on adding to the log.
+
+    Only folders that this process wrote are deleted. The others are returned, for whoever keeps the storage
+    to delete; they hold nothing that readers need.
+    """
+    out = output_dir.rstrip("/")
+    batches = sorted(int(name.partition("=")[2]) for name in subfolders(spark, out) if name.startswith(BATCH_COLUMN))
+    covered = batches if closed else batches[:-1]
+    attempts = [f"{out}/{BATCH_COLUMN}={b}/{a}" for b in covered for a in subfolders(spark, f"{out}/{BATCH_COLUMN}={b}")]
+    if len(attempts) < 2:
+        return []
+    rows = spark.read.option("basePath", out).parquet(*attempts).drop(ATTEMPT_COLUMN)
+    newest = latest_by_key(rows, list(keys), [BATCH_COLUMN]).select(*[c for c in rows.columns if c != BATCH_COLUMN])
+    newest.write.mode("errorifexists").parquet(_new_attempt(out, covered[-1]))
+    return [folder for folder in attempts if not remove_made(spark, folder)]
+
+
 def start_append(
     rows: DataFrame,
     output_dir: str,

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import duck, rows
 from reviewlake import jobs
-from reviewlake.plans import areas, businesses, categories, ratings, records, reports, words
+from reviewlake.plans import areas, bursts, businesses, categories, ratings, records, reports, reviewers, words
 
 CASES = {
     "word_count": (jobs.word_count, words.WORD_COUNT_SQL),
@@ -45,6 +45,12 @@ CASES = {
     "mean_rating_by_area": (jobs.mean_rating_by_area, areas.MEAN_RATING_BY_AREA_SQL),
     "mean_rating_by_category": (jobs.mean_rating_by_category, areas.MEAN_RATING_BY_CATEGORY_SQL),
     "top_rated_per_area": (jobs.top_rated_per_area, areas.TOP_RATED_PER_AREA_SQL),
+    "rating_subtotals": (jobs.rating_subtotals, areas.RATING_SUBTOTALS_SQL),
+    "ratings_at_each_address": (jobs.ratings_at_each_address, businesses.RATINGS_AT_EACH_ADDRESS_SQL),
+    "businesses_sharing_reviewers": (jobs.businesses_sharing_reviewers, reviewers.BUSINESSES_SHARING_REVIEWERS_SQL),
+    "review_bursts": (jobs.review_bursts, bursts.REVIEW_BURSTS_SQL),
+    "word_rating_trends": (jobs.word_rating_trends, words.WORD_RATING_TRENDS_SQL),
+    "business_keywords": (jobs.business_keywords, words.BUSINESS_KEYWORDS_SQL),
     "comma_to_pipe": (jobs.comma_to_pipe, categories.COMMA_TO_PIPE_SQL),
     "rating_report_roundtrip": (jobs.rating_report_roundtrip, reports.RATING_REPORT_ROUNDTRIP_SQL),
     "resumable_top_rated_details": (jobs.resumable_top_rated_details, ratings.TOP_RATED_DETAILS_SQL),
