@@ -105,6 +105,18 @@ class Transducer:
         return out
 
 
+def _word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes by which counts of words are remembered. A-Z count as a-z, which changes no token of an ASCII word. With
+    other characters it may, as a letter and a mark after it can be one character in one case only."""
+    keys, wide = hash_spans(data, starts, ends), data >= 0x80
+    if wide.any():
+        before = np.append(0, np.cumsum(wide))
+        mixed = np.flatnonzero(before[ends] > before[starts])
+        capitals = ((data >= 65) & (data <= 90)).view(np.uint8)
+        keys[mixed] += np.uint64(3) * hash_spans(capitals, starts[mixed], ends[mixed])
+    return keys
+
+
 class Chunk(NamedTuple):
     """What a stretch of text does: the word pieces it opens and ends with, and the tokens between them. A chunk
     without white space has its bytes in ``head`` and no ``tail``."""
@@ -122,16 +134,28 @@ class TokenCounter:
         self.words: dict[int, int] = {}
         self.parts: dict[str, int] = {"\n": 0}
 
+    def _special_marked(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The texts with each special string, which is one token wherever it stands inside a text, as a word of
+        0xFF bytes. These never occur in UTF-8 text."""
+        raw, marked = data.tobytes(), None
+        for special in self.transducer.special:
+            at = raw.find(special)
+            while at >= 0:
+                end = at + len(special)
+                inside = np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, end - 1, "right")
+                if inside:
+                    marked = data.copy() if marked is None else marked
+                    marked[at:end] = 0xFF
+                    marked[[at, end - 1]] = 0x20
+                at = raw.find(special, end if inside else at + 1)
+        return data if marked is None else marked
+
     def _spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token counts of all white-space separated words of some texts, and each text's first word."""
+        data = self._special_marked(data, offsets)
         raw = data.tobytes()
-        if any(s in raw for s in self.transducer.special):
-            # A special string is one token wherever it stands. 0xFF never occurs in UTF-8 text.
-            for special in self.transducer.special:
-                raw = raw.replace(special, b" " + b"\xff" * (len(special) - 2) + b" ")
-            data = np.frombuffer(raw, np.uint8)
         starts, ends, first = word_spans(data, offsets)
-        hashes, at, place = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        hashes, at, place = np.unique(_word_keys(data, starts, ends), return_index=True, return_inverse=True)
         keys = hashes.tolist()
         known = self.words
         missing = [k for k, key in enumerate(keys) if key not in known]
