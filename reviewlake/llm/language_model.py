@@ -7,8 +7,9 @@ as they are frequent in the training documents, with one count added to each and
 so the probabilities of all words add up to one.
 
 Word counts and the network's weights cover all training documents. The most frequent words go to every task;
-the others are joined by word. One task starts the network on about ``START_BYTES`` of whole documents. All others
-follow in ``ROUNDS`` rounds: each task trains the network on its own documents, then the weights are averaged.
+the others are joined by word. One task starts the network on about ``START_BYTES`` of whole documents, or on half
+of a smaller corpus. All others follow in ``ROUNDS`` rounds: each task trains the network on its own documents, then
+the tasks' weights are averaged, group by group where there are many.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from reviewlake.llm.words import hash_spans, lists, pieces, text_buffers, word_s
 START_BYTES = 4 << 20
 ROUNDS = 2
 TASK_BYTES = 16 << 20
+AVERAGED = 64
 SENT_WORDS = 1 << 17
 OWN_SYMBOLS = 96
 PREFIX_BYTES = 3
@@ -113,17 +115,36 @@ def _trained(docs: DataFrame, table: WordTable, network: GatedNetwork) -> GatedN
             yield pa.RecordBatch.from_arrays([learned, *weights], names=["learned", *own.weights])
 
     schema = ", ".join(["learned long", *[f"{k} binary" for k in network.weights]])
-    learned, sums = 0, {k: np.zeros(w.shape) for k, w in network.weights.items()}
-    for row in stored(docs.select("text").mapInArrow(run, schema), "network-weights").toLocalIterator():
-        learned += row.learned
-        for k, total in sums.items():
-            total += row.learned * np.frombuffer(row[k], np.float32).reshape(total.shape)
-    if not learned:
+    found = stored(docs.select("text").mapInArrow(run, schema), "network-weights")
+    tasks = found.count()
+    while tasks > AVERAGED:
+        tasks = -(-tasks // AVERAGED)
+        found = stored(found.repartition(tasks).mapInArrow(_averaged, schema), "network-weights")
+    mean = next(_averaged(found.toArrow().to_batches()), None)
+    if mean is None:
         return network
-    mean = deepcopy(network)
-    mean.learned += learned
-    mean.weights = {k: (total / learned).astype(np.float32) for k, total in sums.items()}
-    return mean
+    after = deepcopy(network)
+    after.learned += mean.column("learned")[0].as_py()
+    after.weights = {k: _weights(mean, k, 0).reshape(w.shape) for k, w in network.weights.items()}
+    return after
+
+
+def _weights(rows: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    return np.frombuffer(rows.column(name)[row].as_py(), np.float32)
+
+
+def _averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row in place of all: the sum of ``learned`` and the mean of each weight by it. Without rows none."""
+    learned, sums, names = 0, {}, []
+    for batch in batches:
+        names = batch.schema.names[1:]
+        for row, own in enumerate(batch.column("learned").to_pylist()):
+            learned += own
+            for name in names:
+                sums[name] = sums.get(name, 0) + own * _weights(batch, name, row).astype(np.float64)
+    if learned:
+        means = [pa.array([(sums[name] / learned).astype(np.float32).tobytes()], pa.binary()) for name in names]
+        yield pa.RecordBatch.from_arrays([pa.array([learned]), *means], names=["learned", *names])
 
 
 def train(docs: DataFrame, start_bytes: int = START_BYTES) -> LanguageModel:
@@ -148,10 +169,10 @@ def train(docs: DataFrame, start_bytes: int = START_BYTES) -> LanguageModel:
     np.subtract.at(symbol_sizes, shared_by, sizes[:OWN_SYMBOLS] + 1)
     np.add.at(symbol_sizes, symbols[:OWN_SYMBOLS], sizes[:OWN_SYMBOLS] + 1)
 
-    start = min(1.0, start_bytes / max(1, length))
+    start = min(0.5, start_bytes / max(1, length))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     network = _trained(docs.filter(place < start).repartition(1), table, GatedNetwork())
-    for k in range(ROUNDS if start < 1 else 0):
+    for k in range(ROUNDS):
         low, high = (start + (1 - start) * n / ROUNDS for n in (k, k + 1))
         own = docs.filter((place >= low) & (place < high if k < ROUNDS - 1 else F.lit(True)))
         network = _trained(own.coalesce(1 + length // TASK_BYTES), table, network)

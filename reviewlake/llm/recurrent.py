@@ -19,9 +19,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _likelihoods(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of the chosen row in each column of ``scores``, and its gradient, which replaces ``scores``."""
+    columns = np.arange(scores.shape[1])
+    scores -= scores.max(axis=0)
+    out = scores[chosen, columns]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=0)
+    scores /= total
+    scores[chosen, columns] -= 1
+    return out - np.log(total), scores
 
 
 class GatedNetwork:
@@ -51,29 +58,33 @@ class GatedNetwork:
         return fresh + keep * (state - fresh), keep, reset, fresh, past[:, 2 * n :]
 
     def _outputs(self, states: np.ndarray, symbols: np.ndarray, learn: bool = False):
-        """Log probabilities of ``symbols``; to learn also the gradients of the states and output layers."""
-        states = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
-        which, member, rows = symbols // MEMBERS, symbols % MEMBERS, np.arange(len(symbols))
-        found = _log_softmax(states @ self.weights["classes"])
-        out = found[rows, which]
-        order = np.argsort(which, kind="stable")
-        bounds = np.searchsorted(which[order], np.arange(CLASSES + 1))
-        if learn:
-            error = np.exp(found)
-            error[rows, which] -= 1
-            back, grads = error @ self.weights["classes"].T, {"classes": states.T @ error}
-            grads["members"] = np.zeros_like(self.weights["members"])
-        for k in range(CLASSES):
-            at = order[bounds[k] : bounds[k + 1]]
-            if len(at):
-                found = _log_softmax(states[at] @ self.weights["members"][k])
-                out[at] += found[np.arange(len(at)), member[at]]
-                if learn:
-                    error = np.exp(found)
-                    error[np.arange(len(at)), member[at]] -= 1
-                    back[at] += error @ self.weights["members"][k].T
-                    grads["members"][k] = states[at].T @ error
-        return (out, back[:, :-1], grads) if learn else out
+        """Log probabilities of ``symbols``; to learn also the gradients of the states and output layers.
+
+        Rows are put in order of their class, so that each class's symbols are scored by one product.
+        """
+        order = np.argsort(symbols // MEMBERS, kind="stable")
+        states = np.concatenate([states[order], np.ones((len(states), 1), np.float32)], axis=1)
+        symbols = symbols[order]
+        which, classes, members = symbols // MEMBERS, self.weights["classes"], self.weights["members"]
+        cuts = np.searchsorted(which, np.arange(CLASSES + 1)).tolist()
+        spans = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+        scores = np.empty((MEMBERS, len(symbols)), np.float32)
+        for k, rows in spans:
+            scores[:, rows] = members[k].T @ states[rows].T
+        by_class, class_error = _likelihoods(classes.T @ states.T, which)
+        by_member, error = _likelihoods(scores, symbols % MEMBERS)
+        out = np.empty(len(symbols), np.float32)
+        out[order] = by_class + by_member
+        if not learn:
+            return out
+        sorted_back = class_error.T @ classes.T
+        grads = {"classes": (class_error @ states).T, "members": np.zeros_like(members)}
+        for k, rows in spans:
+            sorted_back[rows] += error[:, rows].T @ members[k].T
+            grads["members"][k] = (error[:, rows] @ states[rows]).T
+        back = np.empty_like(sorted_back[:, :-1])
+        back[order] = sorted_back[:, :-1]
+        return out, back, grads
 
     def _start_from_frequencies(self, symbols: np.ndarray) -> None:
         """Sets the constant part of the outputs to how often each class and each of its symbols occurs."""
@@ -116,31 +127,38 @@ class GatedNetwork:
 
     def _window(self, state: np.ndarray, source: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict]:
         n, passed = self.size, []
-        for symbols in source:
-            state = state * (symbols != START)[:, None]
-            after = self.step(state, symbols)
-            passed.append((state, *after[1:]))
-            state = after[0]
-            passed[-1] += (state,)
-        states = np.concatenate([p[-1] for p in passed])
-        _, back, grads = self._outputs(states, target.ravel(), learn=True)
+        alive = (source != START)[:, :, None].astype(np.float32)
+        for symbols, going_on in zip(source, alive, strict=True):
+            before = state * going_on
+            state, *gates = self.step(before, symbols)
+            passed.append((before, *gates))
+        befores = np.stack([p[0] for p in passed])
+        states = np.concatenate([befores[1:], state[None]])
+        # Where a text starts the state before it is cleared, so what came out of the last step is made up again.
+        for t in np.flatnonzero((alive[1:] == 0).any(axis=(1, 2))):
+            _, keep, _, fresh, _ = passed[t]
+            states[t] = fresh + keep * (befores[t] - fresh)
+        _, back, grads = self._outputs(states.reshape(-1, n), target.ravel(), learn=True)
         back = back.reshape(len(source), -1, n)
-        grads |= {k: np.zeros_like(self.weights[k]) for k in ("inputs", "recurrent")}
-        later = np.zeros_like(state)
+        into, through = (np.empty((*source.shape, 3 * n), np.float32) for _ in range(2))
+        recurrent, later = np.ascontiguousarray(self.weights["recurrent"].T), np.zeros_like(state)
         for t in reversed(range(len(source))):
-            before, keep, reset, fresh, past, _ = passed[t]
-            later = later + back[t]
-            fresh_back = later * (1 - keep) * (1 - fresh**2)
-            keep_back = later * (before - fresh) * keep * (1 - keep)
-            reset_back = fresh_back * past * reset * (1 - reset)
-            through = np.concatenate([keep_back, reset_back, fresh_back * reset], axis=1)
-            grads["recurrent"] += before.T @ through
-            into = np.concatenate([keep_back, reset_back, fresh_back], axis=1)
-            order = np.argsort(source[t], kind="stable")
-            found, starts = np.unique(source[t][order], return_index=True)
-            grads["inputs"][found] += np.add.reduceat(into[order], starts)
-            later = (later * keep + through @ self.weights["recurrent"].T) * (source[t] != START)[:, None]
-        return state, {k: g / target.size for k, g in grads.items()}
+            before, keep, reset, fresh, past = passed[t]
+            later += back[t]
+            fresh_back = later * (1 - keep)
+            fresh_back *= 1 - fresh * fresh
+            own = into[t]
+            own[:, :n] = later * (before - fresh) * keep * (1 - keep)
+            own[:, n : 2 * n] = fresh_back * past * reset * (1 - reset)
+            own[:, 2 * n :] = fresh_back
+            through[t, :, : 2 * n] = own[:, : 2 * n]
+            through[t, :, 2 * n :] = fresh_back * reset
+            later = (later * keep + through[t] @ recurrent) * alive[t]
+        grads["recurrent"] = befores.reshape(-1, n).T @ through.reshape(-1, 3 * n)
+        cells = source.reshape(-1, 1) * (3 * n) + np.arange(3 * n)
+        sums = np.bincount(cells.ravel(), into.ravel(), self.weights["inputs"].size)
+        grads["inputs"] = sums.astype(np.float32).reshape(-1, 3 * n)
+        return state, {k: g / np.float32(target.size) for k, g in grads.items()}
 
     def log_likelihoods(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole sequence. Sequence ``k`` is ``symbols[first[k]:first[k + 1]]``.

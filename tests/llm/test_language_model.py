@@ -3,10 +3,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlake.llm import language_model
-from reviewlake.llm.recurrent import SYMBOLS, GatedNetwork
+from reviewlake.llm.recurrent import START, SYMBOLS, GatedNetwork
 
 
 def corpus():
@@ -57,9 +58,54 @@ def test_training_without_documents(spark):
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score <= 0
 
 
-def test_network_learns_from_every_document(spark):
+@pytest.mark.parametrize("averaged", [64, 2])
+def test_network_learns_from_every_document(spark, monkeypatch, averaged):
+    monkeypatch.setattr(language_model, "AVERAGED", averaged)
+    monkeypatch.setattr(language_model, "TASK_BYTES", 20_000)
     docs = spark.createDataFrame(corpus(), "doc_id long, text string, score string")
     long = spark.createDataFrame([(1000, "kaar kait " * 5000, "x")], docs.schema)
     for rows in (docs, docs.union(long), long):
         model = language_model.train(rows, 2000)
         assert model.network.learned == model.tokens
+
+
+def test_averages_of_groups_equal_the_average_of_all():
+    rng = np.random.default_rng(4)
+    rows = [(int(n), rng.normal(size=5).astype(np.float32)) for n in rng.integers(1, 50, 9)]
+
+    def batch(part):
+        return pa.record_batch({"learned": [n for n, _ in part], "w": [w.tobytes() for _, w in part]})
+
+    groups = [next(language_model._averaged([batch(rows[k : k + 4])])) for k in (0, 4, 8)]
+    found = next(language_model._averaged(groups))
+    assert found.column("learned")[0].as_py() == sum(n for n, _ in rows)
+    expected = sum(n * w for n, w in rows) / sum(n for n, _ in rows)
+    assert np.frombuffer(found.column("w")[0].as_py(), np.float32) == pytest.approx(expected, rel=1e-5)
+    assert list(language_model._averaged([])) == []
+
+
+def test_gradients_match_small_changes_of_the_weights():
+    network, rng = GatedNetwork(4), np.random.default_rng(2)
+    network.weights = {k: rng.normal(0, 0.3, w.shape) for k, w in network.weights.items()}
+    source, target = rng.integers(0, 30, (5, 3)), rng.integers(0, 30, (5, 3))
+    source[0], source[2, 1] = START, START
+    grads = network._window(np.zeros((3, 4)), source, target)[1]
+
+    def loss():
+        total = 0.0
+        for lane in range(3):
+            state = np.zeros((1, 4))
+            for read, wanted in zip(source[:, lane], target[:, lane], strict=True):
+                state = network.step(state * (read != START), np.array([read]))[0]
+                total -= network._outputs(state, np.array([wanted]))[0]
+        return total / target.size
+
+    for name, weight in network.weights.items():
+        for place in np.argsort(-np.abs(grads[name]).ravel())[:6]:
+            at = np.unravel_index(place, weight.shape)
+            before, found = weight[at], []
+            for change in (1e-2, -1e-2):
+                weight[at] = before + change
+                found.append(loss())
+            weight[at] = before
+            assert grads[name][at] == pytest.approx((found[0] - found[1]) / 2e-2, rel=0.02, abs=1e-4)
