@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm.running import running_total
+from reviewlake.llm.running import running_totals
 from reviewlake.llm.storage import stored
 
 PART_TURNS = 1024
@@ -23,9 +23,7 @@ def _rolling(turns: DataFrame) -> DataFrame:
     for name, seed in (("a", 1), ("b", 2)):
         value = F.xxhash64(F.lit(seed), "turn", F.col("role").isNull(), "role", F.col("text").isNull(), "text")
         turns = turns.withColumn(f"_{name}", value.cast("decimal(20,0)"))
-    for name, value in (("n", F.lit(1)), ("a", F.col("_a")), ("b", F.col("_b"))):
-        turns = running_total(turns, ["conv_id"], "part", ["turn", "_a", "_b"], value, name)
-    return turns
+    return running_totals(turns, ["conv_id"], "part", ["turn", "_a", "_b"], {"n": F.lit(1), "a": F.col("_a"), "b": F.col("_b")})
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return wholes.join(inner.select("n", "a", "b").distinct(), ["n", "a", "b"], "left_anti").select("conv_id")
 
 
-def _turns(rows: DataFrame) -> DataFrame:
+def _turns(rows: DataFrame, part_turns: int) -> DataFrame:
     """The distinct turns that have a place in a conversation, and the part of it that they belong to."""
     rows = rows.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -50,7 +48,7 @@ def _turns(rows: DataFrame) -> DataFrame:
         F.col("text").cast("string").alias("text"),
     )
     rows = rows.filter("conv_id IS NOT NULL AND turn IS NOT NULL").distinct()
-    return rows.withColumn("part", F.floor(F.col("turn") / PART_TURNS))
+    return rows.withColumn("part", F.floor(F.col("turn") / part_turns))
 
 
 def rendered_turn(role: Column, text: Column) -> Column:
@@ -62,16 +60,18 @@ def rendered_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit(OPEN), plain(role), F.lit("\n"), plain(text), F.lit(CLOSE + "\n"))
 
 
-def rendered(turns: DataFrame) -> DataFrame:
+def rendered(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``(conv_id, part, n_turns, text)``: the longest snapshot of every conversation as marked-up text.
 
+    Conversations are rendered in parts: part ``k`` holds the turns numbered from ``k * part_turns`` up to the next
+    part. ``part_turns`` bounds what one row and one task hold of a conversation, however long it is.
+
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Two conversations share a
     start when their turns agree in number, role and text. A turn logged twice counts once; turns of one
     number follow each other by a hash. Null roles and texts are rendered empty. Turns without a
-    conversation or a number have no place and are left out. A conversation is one row, unless its turn numbers
-    pass ``PART_TURNS``: then it goes on in further parts, so that no row grows without bound.
+    conversation or a number have no place and are left out.
     """
-    turns = stored(_turns(turns), "turns")
+    turns = stored(_turns(turns, part_turns), "turns")
     parts = turns.select("conv_id", "part").distinct().join(maximal_conversations(turns), "conv_id")
     message = F.struct(
         "turn", F.xxhash64(F.lit(1), "role", "text").alias("h"), rendered_turn(F.col("role"), F.col("text")).alias("m")

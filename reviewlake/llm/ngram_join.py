@@ -6,6 +6,8 @@ A document is the set of its distinct runs of ``width`` words. Two documents lin
 1. *Cells.* Each set is cut into groups by hash. Linked sets differ in few n-grams, so among the first
    groups of each at least one is the same in both (:func:`shared_groups`). Sets with an equal group
    meet in the cell of the smallest document that has it; sets alone in all their groups link nothing.
+   N-grams that many documents have, such as a phrase that a source puts under all its texts, come last
+   in the order of groups, so they bring documents together only where little else is left of them.
 2. *Tree search.* A cell indexes its sets as points: how many n-grams fall into each of ``AXES`` hash
    ranges. Two sets share at most the sum, over all coordinates, of the smaller count, and the same sum
    against a page's largest counts bounds every set on it. :class:`CountTree` skips pages and points
@@ -24,31 +26,42 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.components import components
 from reviewlake.llm.storage import stored
 from reviewlake.llm.words import lists, mix, pieces, shingles, word_hashes
+from reviewlake.operators.components import components
 
 AXES = 64
 PAGE = 32
 CELL_SHINGLES = 1_000_000
 GROUPED_FROM = 128
+# An n-gram is common where this share of the documents read together have it, and this many of them.
+COMMON_PERCENT = 1
+COMMON_LEAST = 8
+COMMON_KEPT = 100_000
 
 
-def shared_groups(found: np.ndarray, percent: int) -> np.ndarray:
+def shared_groups(found: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of the leading groups of a sorted set of n-gram hashes, one of which any linked set has too.
 
-    Small sets, and all sets at thresholds under 75, use each n-gram as its own group: of ``n`` sorted
-    elements, the first ``n - ceil(percent * n / 100) + 1`` hold one of any linked set's own first ones.
-    Larger sets are cut into equal hash ranges, several n-grams in each. The ranges depend on the power of
+    Small sets, and all sets at thresholds under 75, use each n-gram as its own group: of ``n`` elements in an order
+    that is the same for all sets, the first ``n - ceil(percent * n / 100) + 1`` hold one of any linked set's own first
+    ones. Larger sets are cut into equal hash ranges, several n-grams in each. The ranges depend on the power of
     two below the size; a set close to the next power also gives keys for that. Linked sets differ in at
     most ``n * (100 - percent) / percent`` elements, hence in as many ranges, and the number of ranges
     leaves more than that many occupied (short of a chance under 1e-15 per document).
+
+    Groups that hold nothing but n-grams of the sorted array ``common`` come last in that order. Which n-grams are
+    in it decides how many documents meet, never which links are found.
     """
     n = len(found)
-    single = found[: n + (-n * percent) // 100 + 1]
+    shared = np.zeros(n, dtype=bool)
+    if len(common):
+        shared = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
+    single = np.concatenate((found[~shared], found[shared]))[: n + (-n * percent) // 100 + 1]
     if percent < 75:
         return single
     share = percent / 100
@@ -62,11 +75,21 @@ def shared_groups(found: np.ndarray, percent: int) -> np.ndarray:
         ranges = math.ceil(upper * 1.4 * (1 - share) / share)
         place = (found >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        content = np.add.reduceat(mix(found), starts)[:needed]
-        out.append(mix(content + place[starts][:needed] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(upper)))
+        first = np.argsort(np.logical_and.reduceat(shared, starts), kind="stable")[:needed]
+        content = np.add.reduceat(mix(found), starts)[first]
+        out.append(mix(content + place[starts][first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(upper)))
     return np.concatenate(out)
 
 
+def _often(sets: list[np.ndarray]) -> np.ndarray:
+    """N-grams that at least ``COMMON_PERCENT`` of a batch of documents have, and no fewer than ``COMMON_LEAST``."""
+    least = max(COMMON_LEAST, len(sets) * COMMON_PERCENT // 100)
+    if len(sets) < least:
+        return np.zeros(0, np.uint64)
+    ordered = np.sort(np.concatenate(sets))
+    return np.unique(ordered[least - 1 :][ordered[least - 1 :] == ordered[: len(ordered) - least + 1]])
+
+
 class CountTree:
     """An R-tree over count vectors, searched by the bound of summed coordinate minima."""
 
@@ -157,6 +180,9 @@ def linked(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.
 
 
 def _described(width: int):
+    """Size and digest of every set. The first row of each batch also lists the n-grams common in the batch."""
+    none = np.zeros(0, np.int64)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = list(shingles(*word_hashes(piece.column("text")), width))
@@ -166,18 +192,19 @@ def _described(width: int):
                     pa.array([len(s) for s in found], pa.int64()),
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in found], np.uint64).view(np.int64)),
                     pa.array(np.array([mix(~s).sum(dtype=np.uint64) for s in found], np.uint64).view(np.int64)),
+                    lists([_often(found).view(np.int64), *[none] * (len(found) - 1)], pa.int64()),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "common"],
             )
 
     return run
 
 
-def _keyed(width: int, percent: int):
+def _keyed(width: int, percent: int, common: Broadcast):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = shingles(*word_hashes(piece.column("text")), width)
-            keys = [shared_groups(s, percent).view(np.int64) if len(s) else s.view(np.int64) for s in found]
+            keys = [shared_groups(s, percent, common.value).view(np.int64) if len(s) else s.view(np.int64) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), lists(keys, pa.int64())], names=["node", "keys"]
             )
@@ -212,6 +239,13 @@ def _searched(width: int, percent: int):
     return run
 
 
+def _common(sets: DataFrame) -> np.ndarray:
+    """The ``COMMON_KEPT`` n-grams that are common in most batches, sorted."""
+    often = sets.select(F.explode("common").alias("key")).groupBy("key").count()
+    found = often.orderBy(F.desc("count"), "key").limit(COMMON_KEPT).select("key").toArrow()
+    return np.sort(found.column("key").to_numpy().view(np.uint64))
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs (doc_id, text, ...)``.
 
@@ -221,13 +255,15 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ``doc_id`` count as one document with the links of each. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = docs.mapInArrow(_described(width), "doc_id long, n_shingles long, set_a long, set_b long")
+    sets = docs.mapInArrow(_described(width), "doc_id long, n_shingles long, set_a long, set_b long, common array<long>")
     sets = stored(sets, "ngram-sets")
+    common = docs.sparkSession.sparkContext.broadcast(_common(sets))
+    sets = sets.drop("common")
     digest = ["n_shingles", "set_a", "set_b"]
     chosen = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(digest).agg(F.min("doc_id").alias("node"))
     chosen = stored(chosen, "ngram-nodes")
 
-    keys = docs.filter("doc_id IS NOT NULL").mapInArrow(_keyed(width, percent), "node long, keys array<long>")
+    keys = docs.filter("doc_id IS NOT NULL").mapInArrow(_keyed(width, percent, common), "node long, keys array<long>")
     keys = keys.join(chosen.groupBy("node").agg(F.sum("n_shingles").alias("n")), "node")
     keys = keys.select("node", "n", F.explode("keys").alias("key"))
     cell = Window.partitionBy("key").orderBy("node")

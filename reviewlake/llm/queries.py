@@ -46,7 +46,7 @@ def ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where 40 equal shards hold each document, and where it would lie with one shard more."""
     docs = read_table(spark, tables_dir, "documents")
-    return sharding.shard_manifest(docs, sharding.even_tree(40), sharding.even_tree(41))
+    return sharding.shard_manifest(docs, sharding.even_tree(40), sharding.grown_tree(sharding.even_tree(40)))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

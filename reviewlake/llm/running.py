@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ def hash_bucket(key: str | Column) -> Column:
     return F.shiftrightunsigned(key, 64 - (BUCKETS - 1).bit_length()).cast("int")
 
 
-def running_total(
-    df: DataFrame, by: Sequence[str], bucket: str, order: Sequence[str], value: Column, name: str
+def running_totals(
+    df: DataFrame, by: Sequence[str], bucket: str, order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """``df`` with ``name``: the sum of ``value`` over the group's rows up to and including each row.
+    """``df`` with a column for each of ``values``: its sum over the group's rows up to and including each row.
 
     Rows of a group follow each other by ``bucket``, then by ``order``. Each bucket is summed by itself
     and starts from the total of the buckets before it, so a group that holds most of the rows is
@@ -26,7 +26,17 @@ def running_total(
     """
     keys = [*by, bucket]
     before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    starts = df.groupBy(*keys).agg(F.sum(value).alias("_sum"))
-    starts = starts.select(*keys, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    starts = df.groupBy(*keys).agg(*[F.sum(value).alias(f"_sum_{name}") for name, value in values.items()])
+    starts = starts.select(
+        *keys, *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_start_{name}") for name in values]
+    )
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.join(starts, keys).withColumn(name, F.col("_start") + F.sum(value).over(within)).drop("_start")
+    totals = {name: F.col(f"_start_{name}") + F.sum(value).over(within) for name, value in values.items()}
+    return df.join(starts, keys).withColumns(totals).drop(*[f"_start_{name}" for name in values])
+
+
+def running_total(
+    df: DataFrame, by: Sequence[str], bucket: str, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """:func:`running_totals` of one value."""
+    return running_totals(df, by, bucket, order, {name: value})

@@ -1,16 +1,19 @@
 """Stable placement of documents in a weighted tree of regions, racks and shards.
 
-Every shard makes a draw for a document: ``-ln(u) / weight`` with ``u`` from a hash of the document's id
-and the shard's number. A rack's draw is the least of its shards' draws, which is distributed as one draw
-with their summed weight, and a region's draw is the least of its racks'. A document goes down the tree
-to the least draw of each level. Since a draw depends on nothing but its own shard, changing a weight
-moves documents only into or out of that shard's subtree, and a new shard takes documents only into
-itself.
+A document goes down the tree by one draw per branch of each level: ``-ln(u) / weight``, with ``u`` from a hash of
+the document's id and the branch, and the least draw wins. First the regions draw, then the racks of the
+winning one, then its shards, so a row costs as many hashes as the levels on its way have branches. A branch weighs
+what its shards weigh together.
+
+A draw depends on nothing but its own branch. When a weight changes, documents therefore only move into or out
+of the regions, racks and shards that hold it. A new shard with a region of its own (:func:`grown_tree`) takes
+documents from all others and moves none between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,37 +36,42 @@ def even_tree(shards: int, per_rack: int = 4, racks: int = 5) -> list[Shard]:
     return [Shard(n // (per_rack * racks), n // per_rack, n) for n in range(shards)]
 
 
-def _draw(key: Column, shard: Shard) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard.shard)), 11)
-    return -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(float(shard.weight))
+def grown_tree(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
+    """The tree with one shard more, numbered after the last one, in a rack and a region of its own."""
+    return [*tree, Shard(*(max((s[level] for s in tree), default=-1) + 1 for level in range(3)), weight)]
 
 
-def _least(options: list[Column]) -> Column:
-    return options[0] if len(options) == 1 else F.least(*options)
+def _drawn(key: Column, level: str, branches: dict[int, float]) -> Column:
+    """The branch with the least draw."""
+    draws = []
+    for branch, weight in branches.items():
+        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(branch)), 11)
+        draw = -F.log((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / F.lit(float(weight))
+        draws.append(F.struct(draw.alias("draw"), F.lit(branch).alias("branch")))
+    return (F.least(*draws) if len(draws) > 1 else draws[0])["branch"]
 
 
-def placement(key: Column, tree: Sequence[Shard]) -> Column:
-    """A struct ``(draw, region, rack, shard)``: where the tree puts ``key``. Shards of weight 0 get nothing."""
-    regions: dict[int, dict[int, list[Column]]] = {}
+def with_shard(docs: DataFrame, tree: Sequence[Shard], name: str = "shard") -> DataFrame:
+    """``docs`` with the shard of each row, which depends on ``doc_id`` and the tree alone. Rows without a
+    ``doc_id`` go to one shard, shards of weight 0 get nothing, and a column called ``name`` is replaced. Racks are
+    numbered across all regions."""
+    regions: dict[int, dict[int, dict[int, float]]] = {}
     for s in tree:
         if s.weight > 0:
-            leaf = F.struct(
-                _draw(key, s).alias("draw"),
-                F.lit(s.region).alias("region"),
-                F.lit(s.rack).alias("rack"),
-                F.lit(s.shard).alias("shard"),
-            )
-            regions.setdefault(s.region, {}).setdefault(s.rack, []).append(leaf)
+            regions.setdefault(s.region, {}).setdefault(s.rack, {})[s.shard] = s.weight
     if not regions:
         raise ValueError("the tree has no shard with a positive weight")
-    return _least([_least([_least(shards) for shards in racks.values()]) for racks in regions.values()])
+    racks = {r: {k: sum(shards.values()) for k, shards in held.items()} for r, held in regions.items()}
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long"))
 
+    def among(parent: str, options: dict[int, Column]) -> Column:
+        """The option of the branch chosen on the level above; the others are not computed."""
+        return reduce(lambda rest, own: rest.when(F.col(parent) == own[0], own[1]), options.items(), F)
 
-def with_shard(docs: DataFrame, tree: Sequence[Shard], name: str = "shard") -> DataFrame:
-    """``docs`` with the shard of each row, which depends on ``doc_id`` and the tree alone. Rows without a
-    ``doc_id`` go to one shard. A column called ``name`` is replaced."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1).cast("long"))
-    return docs.withColumn(name, placement(key, tree)["shard"])
+    rows = docs.withColumn("_region", _drawn(key, "region", {r: sum(held.values()) for r, held in racks.items()}))
+    rows = rows.withColumn("_rack", among("_region", {r: _drawn(key, f"rack of {r}", held) for r, held in racks.items()}))
+    shards = {k: _drawn(key, f"shard of {r}", own) for r, held in regions.items() for k, own in held.items()}
+    return rows.withColumn(name, among("_rack", shards)).drop("_region", "_rack")
 
 
 def shard_manifest(docs: DataFrame, tree: Sequence[Shard], grown: Sequence[Shard]) -> DataFrame:

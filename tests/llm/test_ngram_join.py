@@ -2,8 +2,10 @@ import random
 
 import pytest
 
-from reviewlake.llm.components import components
+from reviewlake.llm import ngram_join
 from reviewlake.llm.ngram_join import similar_groups
+from reviewlake.llm.storage import stored
+from reviewlake.operators.components import components
 
 
 def brute_force(rows, width, percent):
@@ -69,6 +71,22 @@ def test_large_cells_are_split_without_losing_links(spark, monkeypatch):
     assert found == brute_force(rows, 5, 80)
 
 
+@pytest.mark.parametrize("percent", [80, 60])
+def test_a_phrase_that_many_texts_share_brings_few_together(spark, monkeypatch, percent):
+    rng = random.Random(9)
+    phrase = "all rights reserved by the owner of this page and its many friends"
+    rows = []
+    for k in range(600):
+        own = " ".join(f"w{rng.randrange(5000)}" for _ in range(rng.choice([30, 60, 200])))
+        rows.append((k, f"{own} {phrase}" if k % 3 else own))
+    rows += [(600 + k, text + " more") for k, text in rows[:40]] + [(700 + k, phrase + f" {k} {k}") for k in range(8)]
+    tables = {}
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), 5, percent)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 5, percent)
+    assert tables["ngram-cells"].count() < 150
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(i, i + 1) for i in range(10, 40)]
     star = [(100, i) for i in range(101, 150)]
