@@ -9,7 +9,7 @@ import uuid
 
 import pytest
 
-from conftest import business, lines_df, rows
+from conftest import business, lines_df, review, rows
 from reviewlake.plans import dimension
 from reviewlake.sources import paths
 from reviewlake.streaming import jobs as sj
@@ -116,7 +116,7 @@ def test_old_table_versions_go_and_merges_work_on(spark, work, monkeypatch, stop
 def test_positions_are_forgotten_once_no_copy_can_land(spark, work):
     land = Landing(spark, work)
     start = datetime.datetime(2024, 1, 1)
-    remembered, passed = [], 0
+    remembered = []
 
     def deliver(hours, positions):
         landed = start + datetime.timedelta(hours=hours)
@@ -144,8 +144,6 @@ def test_positions_are_forgotten_once_no_copy_can_land(spark, work):
 
 
 def test_bursts_join_when_a_late_review_arrives(spark, work):
-    from conftest import review
-
     land = Landing(spark, work)
     for number, date in enumerate(["2024-03-01", "2024-03-15", "2024-03-08", "", "2024-03-23"]):
         landed = datetime.datetime(2024, 4, 1 + number)
