@@ -1,9 +1,12 @@
 """Deletes runs of lines that occurred before, anywhere in the corpus.
 
-A document is a sequence of line ids, and each line starts a suffix of it. Suffixes that share a long enough
-prefix form an interval; the interval's first suffix in corpus order is the original and all others start
-a later copy. Prefixes are told apart by doubling: the id of a run of ``2k`` lines is made from the ids of
-its two halves, so a few rounds name every run up to the needed length, whatever the length of the copies.
+Each line of a document starts a suffix of it. Suffixes are ranked in order of their first 1, 2, 4, ... lines by
+prefix doubling: the rank of ``2k`` lines is the place of the pair of ranks of its two halves among all sorted
+pairs. A block that occurs once has its place and leaves, so later rounds only carry repeated text.
+
+Suffixes that share their first ``q`` lines are neighbours in that order, an interval of common prefixes. Two blocks
+of a power of two, one at each end of the ``q`` lines, cover them, so their ranks name the interval. Its
+first suffix in corpus order is the original, and all others start a later copy.
 
 A run counts from ``least_words`` words on. Every line of a longer repeated run lies in a shortest such run that
 starts or that ends at some line of it, so looking at these two per line finds maximal runs to their
@@ -12,94 +15,94 @@ last line.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.storage import stored
 
 LEAST_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
+NO_ID = -(2**63)
+DOC = ["doc_id", "key"]
 
 
-def _joined(x: Column, y: Column) -> tuple[Column, Column]:
-    return F.xxhash64(x["a"], y["a"]).alias("a"), F.xxhash64(x["b"], y["b"]).alias("b")
-
-
-def _named_blocks(docs: DataFrame, levels: int) -> DataFrame:
-    """``docs`` with ``block0, block1, ...``: id and words of the 1, 2, 4, ... lines from each line on. Past the
-    end of a document the word count is null."""
-    for k in range(levels - 1):
-        half = F.slice(f"block{k}", 2**k + 1, F.greatest(F.size(f"block{k}"), F.lit(1)))
-        double = F.zip_with(f"block{k}", half, lambda x, y: F.struct((x["w"] + y["w"]).alias("w"), *_joined(x, y)))
-        docs = docs.withColumn(f"block{k + 1}", double)
-    return docs
-
-
-def _lengthened(k: int, least_words: int, forward: bool) -> Callable[[Column], Column]:
-    """Adds the next block of ``2**k`` lines to a run that stays too short with it."""
-    step = 2**k if forward else -(2**k)
-
-    def run(s: Column) -> Column:
-        block = F.get(f"block{k}", s["at"] if forward else s["at"] + step + 1)
-        words = s["run"]["w"] + block["w"]
-        longer = F.struct(words.alias("w"), *_joined(s["run"], block))
-        more = F.struct(s["line"].alias("line"), (s["at"] + step).alias("at"), longer.alias("run"))
-        return F.when(words < least_words, more).otherwise(s)
-
-    return run
-
-
-def _shortest_runs(docs: DataFrame, levels: int, least_words: int, forward: bool) -> DataFrame:
-    """``docs`` with ``runs``: for each line the shortest run of ``least_words`` words that starts there, or ends
-    there if not ``forward``. Blocks that keep the run too short are added from the longest down."""
-    start = F.struct(F.lit(0).cast("long").alias("w"), *(F.lit(int(forward)).cast("long").alias(c) for c in "ab"))
-    lines = F.transform("block0", lambda _, i: F.struct(i.alias("line"), i.alias("at"), start.alias("run")))
-    docs = docs.withColumn("runs", lines)
-    for k in reversed(range(levels)):
-        docs = docs.withColumn("runs", F.transform("runs", _lengthened(k, least_words, forward)))
-
-    def closed(s: Column) -> Column:
-        last = F.get("block0", s["at"])
-        a, b = _joined(s["run"], last)
-        ends = [F.get("place", F.least(s["line"], s["at"])), F.get("place", F.greatest(s["line"], s["at"]))]
-        return F.when(last.isNotNull(), F.struct(a, b, ends[0].alias("from"), ends[1].alias("to")))
-
-    return docs.withColumn("runs", F.filter(F.transform("runs", closed), lambda r: r.isNotNull()))
-
-
-def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``(doc_id, key, from, to)``: spans of lines, counted from 0, that occurred earlier in order of ``doc_id``.
-
-    ``docs`` has ``doc_id``, ``key`` (a hash of the text) and ``text``.
-    """
-    levels = max(1, (least_words - 1).bit_length())
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, key, n, place, w, a, b)``: the lines with words, numbered with and without the others, their words
+    and two hashes."""
     line = F.transform(
         F.split("text", "\n"),
         lambda x, i: F.struct(
+            i.alias("place"),
             F.regexp_count(x, F.lit(WORD)).cast("long").alias("w"),
             F.xxhash64(F.lit(1), x).alias("a"),
             F.xxhash64(F.lit(2), x).alias("b"),
-            i.alias("i"),
         ),
     )
-    docs = docs.select("doc_id", "key", F.filter(line, lambda x: x["w"] > 0).alias("lines"))
-    docs = docs.select(
-        "doc_id",
-        "key",
-        F.col("lines.i").alias("place"),
-        F.transform("lines", lambda x: F.struct(x["w"].alias("w"), x["a"].alias("a"), x["b"].alias("b"))).alias("block0"),
-    )
-    docs = _named_blocks(docs, levels)
-    both = [_shortest_runs(docs, levels, least_words, way).select("doc_id", "key", "runs") for way in (True, False)]
     # The outer form keeps the optimizer from repeating all of the above in a filter for empty arrays.
-    runs = both[0].unionByName(both[1]).select("doc_id", "key", F.inline_outer("runs"))
-    runs = stored(runs.filter("a IS NOT NULL"), "line-runs")
-    where = F.struct("doc_id", "key", "from")
-    intervals = runs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first"))
-    copies = runs.join(intervals.filter("n > 1"), ["a", "b"]).filter(~where.eqNullSafe(F.col("first")))
-    return copies.select("doc_id", "key", "from", "to")
+    lines = docs.select(*DOC, F.posexplode_outer(F.filter(line, lambda x: x["w"] > 0)).alias("n", "line"))
+    return stored(lines.filter("n IS NOT NULL").select(*DOC, "n", "line.*"), "corpus-lines")
+
+
+def _ranked(blocks: DataFrame, by: list[str]) -> DataFrame:
+    """``(doc_id, key, n, rank, ...)``: ``blocks`` that occur more than once, with ranks in order of ``by``."""
+    repeated = blocks.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").sort(*by)
+    ranks = stored(repeated.select(*by, F.monotonically_increasing_id().alias("_rank")), "block-ranks")
+    return blocks.join(ranks, by).drop(*by).withColumnRenamed("_rank", "rank")
+
+
+def _shortest_runs(lines: DataFrame, least_words: int) -> DataFrame:
+    """``lines`` in stretches of ``least_words`` words or more, with ``runs``: for each line the shortest run of so
+    many words that starts there and the one that ends there, as first line ``n``, lines ``q`` and places."""
+    in_order = Window.partitionBy(*DOC).orderBy("n")
+    lines = lines.repartition(*DOC).dropDuplicates([*DOC, "n"])
+    lines = lines.withColumns(
+        {"stretch": F.col("n") - F.row_number().over(in_order), "upto": F.sum("w").over(in_order)}
+    ).withColumn("before", F.col("upto") - F.col("w"))
+    stretch = Window.partitionBy(*DOC, "stretch")
+    lines = lines.withColumn("all", F.sum("w").over(stretch)).filter(F.col("all") >= least_words)
+    # Each line has a word, so these frames hold the lines that a run needs and no more.
+    ahead = stretch.orderBy("before").rangeBetween(0, least_words - 1)
+    behind = stretch.orderBy("upto").rangeBetween(1 - least_words, 0)
+
+    def run(frame):
+        ends = F.min("place").over(frame).alias("from"), F.max("place").over(frame).alias("to")
+        found = F.struct(F.min("n").over(frame).alias("n"), F.count("n").over(frame).cast("int").alias("q"), *ends)
+        return F.when(F.sum("w").over(frame) >= least_words, found)
+
+    runs = F.array_distinct(F.array_compact(F.array(run(ahead), run(behind))))
+    return stored(lines.select(*DOC, "n", "rank", runs.alias("runs")), "repeated-lines")
+
+
+def _block_ranks(lines: DataFrame, levels: int) -> DataFrame:
+    """``(doc_id, key, level, n, rank)``: ranks of the repeated blocks of ``2**level`` lines from line ``n`` on."""
+    ranks = lines.select(*DOC, "n", "rank")
+    found = ranks.withColumn("level", F.lit(0))
+    for level in range(1, levels):
+        half = 2 ** (level - 1)
+        other = F.max("rank").over(Window.partitionBy(*DOC).orderBy("n").rangeBetween(half, half))
+        pairs = ranks.withColumn("other", other).filter("other IS NOT NULL")
+        ranks = stored(_ranked(pairs, ["rank", "other"]), "suffix-ranks")
+        found = found.unionByName(ranks.withColumn("level", F.lit(level)))
+    return found
+
+
+def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``(doc_id, key, from, to)``: spans of lines, counted from 0, that occurred earlier in order of ``doc_id``.
+
+    ``docs`` has ``doc_id``, ``key`` (a hash of the text) and ``text``, none of them null.
+    """
+    lines = _shortest_runs(_ranked(_lines(docs), ["a", "b"]), least_words)
+    runs = lines.select(*DOC, F.explode("runs").alias("run")).select(*DOC, "run.*").distinct()
+    longest = lines.agg(F.max(F.array_max(F.transform("runs", lambda r: r["q"])))).first()[0] or 1
+    blocks = _block_ranks(lines, longest.bit_length())
+    runs = runs.withColumn("level", F.length(F.bin("q")) - 1)
+    runs = runs.withColumn("last", F.expr("n + q - shiftleft(1, level)"))
+    runs = runs.join(blocks.withColumnRenamed("rank", "head"), [*DOC, "level", "n"])
+    tails = blocks.withColumnsRenamed({"rank": "tail", "n": "last"})
+    runs = stored(runs.join(tails, [*DOC, "level", "last"]).select(*DOC, "q", "head", "tail", "from", "to"), "line-runs")
+    where, interval = F.struct(*DOC, "from"), ["q", "head", "tail"]
+    firsts = runs.groupBy(*interval).agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")).filter("n > 1")
+    return runs.join(firsts, interval).filter(where != F.col("first")).select(*DOC, "from", "to")
 
 
 def _kept_spans(copies: DataFrame) -> DataFrame:
@@ -116,15 +119,16 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
 
     The first copy in order of ``doc_id`` stays. Inside one document a run may repeat too. Lines without words
     neither start nor end a run, and go with the run around them. Null and empty texts stay as they are. Rows
-    that are equal in ``doc_id`` and text are treated alike: they don't count as copies of each other.
+    that are equal in ``doc_id`` and text are treated alike: they don't count as copies of each other. Rows without
+    an id come first.
     A column called ``removed_lines`` is replaced.
     """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    named = docs.select(doc_id.alias("doc_id"), key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     cuts = _kept_spans(later_copies(named, least_words)).withColumnRenamed("doc_id", "id")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("own")).join(
-        cuts, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("own") == F.col("key")), "left"
-    )
+    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("own_id"), key.alias("own"))
+    rows = rows.join(cuts, (F.col("own_id") == F.col("id")) & (F.col("own") == F.col("key")), "left")
     rows = rows.withColumn("lines", F.when(F.col("key").isNotNull(), F.split("row.text", "\n")))
     parts = F.transform("kept", lambda g: F.slice("lines", g["start"] + 1, g["n"]))
     tail = F.slice("lines", F.col("rest") + 1, F.greatest(F.size("lines") - F.col("rest"), F.lit(0)))

@@ -49,3 +49,13 @@ def test_odd_rows_stay_as_they_are(spark):
     expected = [(*r, 0) for r in rows[:-2]] + [(5, "x\n", 2), (6, "", 2)]
     assert found == sorted(expected, key=str)
     assert without_repeats(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_copies_of_any_length_go_to_their_last_line(spark):
+    long = [f"w{i}" for i in range(700)] + ["two words"] * 300
+    docs = {1: long, 2: ["own", *long[3:], "end"], 3: ["common"] * 5 + long[650:699] + ["other"], 4: ["x", *long[650:705]]}
+    docs |= {k: ["common", f"only {k}"] for k in range(10, 200)}
+    rows = spark.createDataFrame([(k, "\n".join(t)) for k, t in docs.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in without_repeats(rows).collect()}
+    # Of 300 equal lines every run but the first one is a copy of the run a line before.
+    assert found == docs | {1: long[:701], 2: ["own", "end"], 4: ["x"]}
