@@ -102,6 +102,8 @@ def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     runs = stored(runs.join(tails, [*DOC, "level", "last"]).select(*DOC, "q", "head", "tail", "from", "to"), "line-runs")
     where, interval = F.struct(*DOC, "from"), ["q", "head", "tail"]
     firsts = runs.groupBy(*interval).agg(F.count(F.lit(1)).alias("n"), F.min(where).alias("first")).filter("n > 1")
+    # Written, so that the join reads both sides from plain shuffles and can split an interval of very many copies.
+    firsts = stored(firsts.drop("n"), "first-copies")
     return runs.join(firsts, interval).filter(where != F.col("first")).select(*DOC, "from", "to")
 
 
