@@ -55,7 +55,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float = 1
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float], budget: float = 1.0) -> DataFrame:
-    """``(doc_id, source, text_hash, size, source_size, target, copies)``: how often the mix takes each row.
+    """``(doc_id, source, text_hash, size, source_size, target, copies, finish_times)``: how often the mix takes each
+    row, and when: one virtual finish time for each time that it is taken.
 
     ``size`` is the text's words; a null text has none. A queued document counts at the middle of its words,
     so a source ends within half a document of its target. Empty documents have no weight and are taken
@@ -85,23 +86,29 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], budget: float = 1.0)
     all_words = queued.agg(F.sum("size")).first()[0] or 0
     within = F.col("spent") - F.col("size") / 2 <= F.lit(float(budget) * all_words)
     end = copies.filter(within).agg(F.max("time")).first()[0]
-    taken = F.size(F.filter("times", lambda t: t <= F.lit(end if end is not None else 0.0)))
-    return queued.select(
-        "doc_id", "source", "text_hash", "size", "source_size", "target", taken.alias("copies")
-    )
+    taken = F.filter("times", lambda t: t <= F.lit(end if end is not None else 0.0))
+    queue = ["doc_id", "source", "text_hash", "size", "source_size", "target"]
+    return queued.select(*queue, F.size(taken).alias("copies"), taken.alias("finish_times"))
 
 
-def mixed(docs: DataFrame, weights: Sequence[float], budget: float = 1.0) -> DataFrame:
+def mixed(docs: DataFrame, weights: Sequence[float], budget: float = 1.0, finish_time: str | None = None) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes it, with the columns of ``docs``.
-    Rows with equal ids, sources and texts are taken equally often."""
+
+    With ``finish_time``, a column of that name holds each row's virtual finish time; it replaces one of the same name.
+    Sorted by it, every prefix of the rows has nearly the target proportions, so training can read them in that
+    order and stop anywhere. Rows with equal ids, sources and texts are taken equally often, at the same times.
+    """
     key = ["doc_id", "source", "text_hash"]
     plan = mixing_plan(docs, weights, budget).filter("copies > 0")
-    plan = plan.groupBy(F.struct(*key).alias("key")).agg(F.max("copies").alias("copies"))
+    most = F.max(F.struct("copies", "finish_times"))
+    plan = plan.groupBy(F.struct(*key).alias("key")).agg(most["finish_times"].alias("times"))
     own = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.xxhash64(F.col("text")).alias("text_hash"),
     )
     rows = docs.select(own.alias("own"), F.struct("*").alias("row"))
-    taken = rows.join(plan, F.col("own").eqNullSafe(F.col("key")))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = rows.join(plan, F.col("own").eqNullSafe(F.col("key"))).select("row", F.explode("times").alias("time"))
+    if finish_time is None:
+        return taken.select("row.*")
+    return taken.select(F.col("row").withField(f"`{finish_time}`", F.col("time")).alias("row")).select("row.*")

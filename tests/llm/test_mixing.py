@@ -42,6 +42,21 @@ def test_each_source_comes_near_its_target(spark):
     assert repeated.count() == sum(r.copies for r in found)
 
 
+def test_every_prefix_of_the_mix_keeps_the_proportions(spark):
+    rows = [(i, "w " * (1 + i * 7 % 20), "abc"[min(i % 7, 2)], "x") for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, `read at` string")
+    found = mixed(df, (5, 2, 1), finish_time="read at")
+    assert found.columns == df.columns
+    found = sorted(found.collect(), key=lambda r: r["read at"])
+    assert len(found) == mixed(df, (5, 2, 1)).count()
+    targets = {r.source: r.target for r in mixing_plan(df, (5, 2, 1)).collect()}
+    sent, everything = dict.fromkeys(targets, 0), sum(targets.values())
+    for r in found:
+        sent[r.source] += len(r.text.split())
+        so_far = sum(sent.values())
+        assert all(abs(sent[s] - so_far * targets[s] / everything) <= 60 for s in sent)
+
+
 def test_tables_without_rows_or_words(spark):
     schema = "doc_id long, text string, source string"
     assert mixing_plan(spark.createDataFrame([], schema), (1,)).collect() == []
