@@ -1,18 +1,21 @@
 """Documents that share most of their word n-grams: an exact Jaccard join by count vectors.
 
 A document is the set of its distinct runs of ``width`` words. Two documents link when
-``100 * shared >= percent * united``. The join runs in three steps:
+``100 * shared >= percent * united``. The join runs in four steps:
 
 1. *Cells.* Each set is cut into groups by hash. Linked sets differ in few n-grams, so among the first
    groups of each at least one is the same in both (:func:`shared_groups`). Sets with an equal group
    meet in the cell of the smallest document that has it; sets alone in all their groups link nothing.
    N-grams that many documents have, such as a phrase that a source puts under all its texts, come last
    in the order of groups, so they bring documents together only where little else is left of them.
-2. *Tree search.* A cell indexes its sets as points: how many n-grams fall into each of ``AXES`` hash
+2. *Sketches.* Few sets of a cell are alike. Short bitmaps of the sets, whose difference is never larger than that
+   of the sets, tell which may be (:func:`near_groups`). Only those go on, each with its likes, and only
+   their texts are sent to the search.
+3. *Tree search.* A cell indexes its sets as points: how many n-grams fall into each of ``AXES`` hash
    ranges. Two sets share at most the sum, over all coordinates, of the smaller count, and the same sum
    against a page's largest counts bounds every set on it. :class:`CountTree` skips pages and points
    by that bound; the surviving pairs are counted exactly.
-3. *Groups.* A set that is found linked leaves the search, so a cell yields at most one link per set,
+4. *Groups.* A set that is found linked leaves the search, so a cell yields at most one link per set,
    however many pairs link. Connected components of these links are the groups.
 
 Documents with equal sets are represented by one of them. Cells above ``CELL_SHINGLES`` n-grams are
@@ -22,7 +25,7 @@ split into blocks and every pair of blocks is searched by a task of its own.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,9 @@ GROUPED_FROM = 128
 COMMON_PERCENT = 1
 COMMON_LEAST = 8
 COMMON_KEPT = 100_000
+# Bits of the shortest and the longest sketch, and the most sets of a cell whose sketches are compared.
+SKETCH_BITS = 64, 1 << 16
+SKETCHED_SETS = 4096
 
 
 def shared_groups(found: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
@@ -90,6 +96,48 @@ def _often(sets: list[np.ndarray]) -> np.ndarray:
     return np.unique(ordered[least - 1 :][ordered[least - 1 :] == ordered[: len(ordered) - least + 1]])
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """A bitmap with about one bit per n-gram: whether an odd number of them falls on it. N-grams of both sets fall
+    on the same bits, so the bitmaps of two sets differ in no more bits than the sets differ in n-grams."""
+    bits = min(max(SKETCH_BITS[0], 1 << len(found).bit_length()), SKETCH_BITS[1])
+    places = (mix(found) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def near_groups(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """For each set the first one that a chain of sets joins it with whose sketches allow a link; -1 where none does.
+
+    A sketch of twice the bits is folded to compare it with a shorter one. Linked sets differ in size by no more than
+    that where ``percent`` is at least 50.
+    """
+    lengths = np.array([len(s) for s in sketches])
+    left, right = [], []
+    for length in np.unique(lengths):
+        own, longer = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        words = np.frombuffer(b"".join([sketches[k] for k in own]), np.uint64).reshape(len(own), -1)
+        folded = np.frombuffer(b"".join([sketches[k] for k in longer]), np.uint64).reshape(len(longer), 2, words.shape[1])
+        others, all_words = np.concatenate((own, longer)), np.concatenate((words, folded[:, 0] ^ folded[:, 1]))
+        step = max(1, (1 << 20) // all_words.size)
+        for at in range(0, len(own), step):
+            apart = np.bitwise_count(words[at : at + step, None] ^ all_words).sum(axis=2, dtype=np.int64)
+            most = (100 - percent) * (sizes[own[at : at + step], None] + sizes[others])
+            a, b = np.nonzero((100 + percent) * apart <= most)
+            a, b = own[a + at], others[b]
+            left.append(a[a != b])
+            right.append(b[a != b])
+    left, right = np.concatenate(left), np.concatenate(right)
+    group = np.arange(len(sizes))
+    while (group[left] != group[right]).any():
+        least = np.minimum(group[left], group[right])
+        np.minimum.at(group, left, least)
+        np.minimum.at(group, right, least)
+        group = group[group]
+    alone = np.ones(len(sizes), dtype=bool)
+    alone[left] = alone[right] = False
+    group[alone] = -1
+    return group
+
+
 class CountTree:
     """An R-tree over count vectors, searched by the bound of summed coordinate minima."""
 
@@ -192,9 +240,10 @@ def _described(width: int):
                     pa.array([len(s) for s in found], pa.int64()),
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in found], np.uint64).view(np.int64)),
                     pa.array(np.array([mix(~s).sum(dtype=np.uint64) for s in found], np.uint64).view(np.int64)),
+                    pa.array([sketch(s) for s in found], pa.binary()),
                     lists([_often(found).view(np.int64), *[none] * (len(found) - 1)], pa.int64()),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "common"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "common"],
             )
 
     return run
@@ -212,33 +261,69 @@ def _keyed(width: int, percent: int, common: Broadcast):
     return run
 
 
-def _searched(width: int, percent: int):
-    """Reads the texts of each cell, which follow each other, and yields the links found in it."""
-
-    def links(nodes: list, texts: list) -> pa.RecordBatch:
-        found = shingles(*word_hashes(pa.chunked_array(texts).combine_chunks()), width)
-        sets = {(n, s.tobytes()): (n, s) for n, s in zip(np.concatenate(nodes).tolist(), found, strict=True) if len(s)}
-        found = linked(np.array([n for n, _ in sets.values()]), [s for _, s in sets.values()], percent)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b"])
+def _per_cell(column: str, answer: Callable[[pa.Table], pa.RecordBatch]):
+    """Hands over the rows of each cell, which follow each other, and yields the answers. ``column`` is the widest."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, nodes, texts = None, [], []
-        for piece in pieces(batches):
+        cell, held = None, []
+        for piece in pieces(batches, column):
             keys = np.stack([piece.column(c).to_numpy() for c in ("pivot", "i", "j")], axis=1)
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
-                if nodes and tuple(keys[a]) != cell:
-                    yield links(nodes, texts)
-                    nodes, texts = [], []
+                if held and tuple(keys[a]) != cell:
+                    yield answer(pa.Table.from_batches(held))
+                    held = []
                 cell = tuple(keys[a])
-                nodes.append(piece.column("node").to_numpy()[a:b])
-                texts.append(piece.column("text").slice(a, b - a))
-        if nodes:
-            yield links(nodes, texts)
+                held.append(piece.slice(a, b - a))
+        if held:
+            yield answer(pa.Table.from_batches(held))
 
     return run
 
 
+def _sketched(percent: int):
+    """The sets of each cell that may link, under the least of their group."""
+
+    def near(cell: pa.Table) -> pa.RecordBatch:
+        nodes, sizes = cell["node"].to_numpy(), cell["n"].to_numpy()
+        order = np.argsort(nodes, kind="stable")
+        group = np.zeros(len(nodes), dtype=np.int64)
+        if percent >= 50 and len(nodes) <= SKETCHED_SETS:
+            sketches = cell["sketch"].to_pylist()
+            group = near_groups(sizes[order], [sketches[k] for k in order], percent)
+        kept = order[group >= 0]
+        columns = nodes[order][group[group >= 0]], nodes[kept], sizes[kept]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pivot", "node", "n"])
+
+    return _per_cell("sketch", near)
+
+
+def _searched(width: int, percent: int):
+    """The links found among the texts of each cell."""
+
+    def links(cell: pa.Table) -> pa.RecordBatch:
+        found = shingles(*word_hashes(cell["text"].combine_chunks()), width)
+        sets = {(n, s.tobytes()): (n, s) for n, s in zip(cell["node"].to_pylist(), found, strict=True) if len(s)}
+        found = linked(np.array([n for n, _ in sets.values()]), [s for _, s in sets.values()], percent)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b"])
+
+    return _per_cell("text", links)
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """``pivot, node, i, j``: the sets ``(pivot, node, n)`` of each cell; those of a large one once per pair of blocks."""
+    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n") / CELL_SHINGLES).cast("int").alias("blocks"))
+    members = members.select("pivot", "node").distinct().join(blocks, "pivot")
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return members.select("pivot", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def _together(rows: DataFrame) -> DataFrame:
+    """Rows of one cell in one partition, one after the other."""
+    return rows.repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
+
+
 def _common(sets: DataFrame) -> np.ndarray:
     """The ``COMMON_KEPT`` n-grams that are common in most batches, sorted."""
     often = sets.select(F.explode("common").alias("key")).groupBy("key").count()
@@ -255,7 +340,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ``doc_id`` count as one document with the links of each. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = docs.mapInArrow(_described(width), "doc_id long, n_shingles long, set_a long, set_b long, common array<long>")
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, sketch binary, common array<long>"
+    sets = docs.mapInArrow(_described(width), schema)
     sets = stored(sets, "ngram-sets")
     common = docs.sparkSession.sparkContext.broadcast(_common(sets))
     sets = sets.drop("common")
@@ -264,23 +350,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     chosen = stored(chosen, "ngram-nodes")
 
     keys = docs.filter("doc_id IS NOT NULL").mapInArrow(_keyed(width, percent, common), "node long, keys array<long>")
-    keys = keys.join(chosen.groupBy("node").agg(F.sum("n_shingles").alias("n")), "node")
-    keys = keys.select("node", "n", F.explode("keys").alias("key"))
+    sizes = chosen.groupBy("node").agg(F.sum("n_shingles").alias("n"))
+    keys = keys.join(sizes, "node", "left_semi").select("node", F.explode("keys").alias("key"))
     cell = Window.partitionBy("key").orderBy("node")
-    met = keys.withColumn("pivot", F.first("node").over(cell)).filter("pivot <> node")
-    met = stored(met.select("pivot", "node", "n").distinct(), "ngram-cells")
-    pivots = met.groupBy("pivot").agg(F.sum("n").alias("held"))
-    blocks = pivots.select("pivot", F.ceil(F.col("held") / CELL_SHINGLES).cast("int").alias("blocks"))
-    members = met.select("pivot", "node").unionByName(pivots.select("pivot", F.col("pivot").alias("node")))
-    members = members.join(blocks, "pivot").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("pivot", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    tasks = (
-        members.join(docs.withColumnRenamed("doc_id", "node"), "node")
-        .repartition("pivot", "i", "j")
-        .sortWithinPartitions("pivot", "i", "j")
-        .select("pivot", "i", "j", "node", "text")
-    )
+    met = keys.select("node", F.first("node").over(cell).alias("pivot")).filter("pivot <> node").distinct()
+    met = stored(met, "ngram-cells")
+    members = met.unionByName(met.select("pivot", F.col("pivot").alias("node")).distinct()).join(sizes, "node")
+    sketches = sets.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch").filter("n > 0")
+    near = _together(_cells(members).join(sketches, "node")).select("pivot", "i", "j", "node", "n", "sketch")
+    near = stored(near.mapInArrow(_sketched(percent), "pivot long, node long, n long").distinct(), "ngram-near")
+    texts = docs.withColumnRenamed("doc_id", "node").join(near.select("node").distinct(), "node", "left_semi")
+    tasks = _together(_cells(near).join(texts, "node")).select("pivot", "i", "j", "node", "text")
     links = tasks.mapInArrow(_searched(width, percent), "a long, b long")
     several = sets.filter("n_shingles > 0").groupBy("doc_id").agg(F.min("set_a").alias("x"), F.max("set_a").alias("y"))
     several = sets.join(several.filter("x <> y"), "doc_id").join(chosen, digest)

@@ -87,6 +87,22 @@ def test_a_phrase_that_many_texts_share_brings_few_together(spark, monkeypatch,
     assert tables["ngram-cells"].count() < 150
 
 
+def test_texts_of_unlike_documents_are_not_sent_to_the_search(spark, monkeypatch):
+    rng = random.Random(3)
+    quotes = [" ".join(f"q{rng.randrange(5000)}" for _ in range(12)) for _ in range(100)]
+    rows = []
+    for k in range(200):
+        own = [f"w{rng.randrange(9000)}" for _ in range(rng.choice([70, 300]))]
+        rows.append((k, " ".join([*own, rng.choice(quotes), *own[:9], rng.choice(quotes)])))
+    rows += [(200 + k, text + " more") for k, text in rows[:10]]
+    tables = {}
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 5, 80)
+    assert tables["ngram-cells"].select("node").distinct().count() > 60
+    assert tables["ngram-near"].select("node").distinct().count() == 20
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(i, i + 1) for i in range(10, 40)]
     star = [(100, i) for i in range(101, 150)]
