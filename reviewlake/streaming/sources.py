@@ -1,8 +1,9 @@
 """Streaming readers of landing folders.
 
 Spark's file source lists new files on every trigger and takes them oldest first (by modification
-time), so files are processed in the order they landed. ``files_per_batch`` bounds each micro-batch;
-one file per batch gives per-file batches where that matters (event-time watermarks).
+time), so files are processed in the order they landed. A micro-batch takes as many files as have
+``BATCH_BYTES`` together, at least one, so that a backlog of many small files needs few micro-batches.
+``files_per_batch`` bounds their number instead.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ from pyspark.sql.types import StructType
 
 from reviewlake.sources.tables import DUMP_LINES_SCHEMA, SIDE_FILE_SCHEMA
 
+BATCH_BYTES = 128 * 1024 * 1024
+
 
 def landed_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streaming DataFrame of the Parquet files landing at ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def landed_dump(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
