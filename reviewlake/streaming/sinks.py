@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +44,15 @@ def start_update_log(
     available_now: bool = True,
     interval: str | None = None,
     name: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start writing the changed rows of a streaming aggregate, one folder per micro-batch."""
+    """Start writing the changed rows of a streaming aggregate, one folder per micro-batch; with ``prepare``
+    what it makes of them."""
     out = output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(_new_attempt(out, batch_id))
+        changed = batch if prepare is None else prepare(batch)
+        changed.write.mode("errorifexists").parquet(_new_attempt(out, batch_id))
 
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if name:

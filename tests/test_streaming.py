@@ -77,6 +77,17 @@ def test_daily_counts_drop_rows_later_than_allowed(spark, work):
     assert got == {"2024-01-10": 1, "2024-01-03": 1, "2024-01-04": 1, "2024-01-20": 2, "2024-01-13": 1}
 
 
+def test_many_files_make_one_micro_batch_with_the_results_of_single_ones(spark, work):
+    land = Landing(spark, work)
+    dates = [("2024-01-10",), ("2024-01-03", "2024-01-02"), ("2024-01-20",), ("2024-01-13", "2024-01-12", "2024-01-20")]
+    for i, days in enumerate(dates):
+        land.add(dump_file(spark, f"d/{i}", f"2024-01-1{i}", [review("b", "4", date=d) for d in days]))
+    run_to_end(sj.start_daily_reviews_late(spark, ss.landed_dump(spark, land.glob), f"{work}/out", f"{work}/ck"))
+    assert spark.read.parquet(f"{work}/out").select("batch_id").distinct().count() == 1
+    got = {str(r["review_date"]): r["n_reviews"] for r in sj.read_daily_reviews_late(spark, f"{work}/out").collect()}
+    assert got == {"2024-01-10": 1, "2024-01-03": 1, "2024-01-20": 2, "2024-01-13": 1}
+
+
 def test_dedup_and_ingest_remember_positions_across_restart(spark, work):
     land = Landing(spark, work)
     lines = [review("b1", "4"), review("b1", "4"), business("b1")]
