@@ -141,6 +141,16 @@ def start_dedup_dump(dump: DataFrame, output_dir: str, checkpoint_dir: str, **tr
     return start_append(first, output_dir, checkpoint_dir, **trigger)
 
 
+def _first_deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row of each position that landed first."""
+    held = list(batches)
+    if held:
+        rows = pa.Table.from_batches(held).sort_by("landed_at")
+        at = rows.select(["file_name", "line_no"]).append_column("at", pa.array(range(len(rows)), pa.int64()))
+        first = at.group_by(["file_name", "line_no"]).aggregate([("at", "min")])
+        yield from rows.take(first["at_min"]).to_batches()
+
+
 def start_dedup_dump_bounded(
     dump: DataFrame, output_dir: str, checkpoint_dir: str, remember: str = "72 hours", **trigger
 ) -> StreamingQuery:
@@ -148,10 +158,12 @@ def start_dedup_dump_bounded(
     ``remember`` later than its first delivery.
 
     Copies must land within that time, and rows in order of ``landed_at`` up to that delay; later ones may be passed
-    on again or dropped. Of copies in one micro-batch any may be passed on, so take one delivery per micro-batch
-    where their times matter. Remembered positions survive a restart.
+    on again or dropped. Of copies in one micro-batch the first delivery is passed on: each task looks for it among
+    its positions, so it holds its part of a micro-batch in memory. Remembered positions survive a restart.
     """
-    first = dump.withWatermark("landed_at", remember).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    dump = dump.select("file_name", "line_no", "landed_at", "value")
+    once = dump.repartition("file_name", "line_no").mapInArrow(_first_deliveries, dump.schema)
+    first = once.withWatermark("landed_at", remember).dropDuplicatesWithinWatermark(["file_name", "line_no"])
     return start_append(first.select("file_name", "line_no", "landed_at", "value"), output_dir, checkpoint_dir, **trigger)
 
 

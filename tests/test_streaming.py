@@ -88,6 +88,15 @@ def test_many_files_make_one_micro_batch_with_the_results_of_single_ones(spark,
     assert got == {"2024-01-10": 1, "2024-01-03": 1, "2024-01-20": 2, "2024-01-13": 1}
 
 
+def test_bounded_dedup_passes_the_first_delivery_of_a_micro_batch_on(spark, work):
+    land = Landing(spark, work)
+    for day in (3, 1, 2):
+        land.add(dump_file(spark, "d/1", f"2024-01-0{day}", ["a", "b"][: day % 3 + 1]))
+    run_to_end(sj.start_dedup_dump_bounded(ss.landed_dump(spark, land.glob), f"{work}/out", f"{work}/ck"))
+    got = sorted((r["line_no"], r["landed_at"].day, r["value"]) for r in sj.read_appended(spark, f"{work}/out").collect())
+    assert got == [(1, 1, "a"), (2, 1, "b")]
+
+
 def test_dedup_and_ingest_remember_positions_across_restart(spark, work):
     land = Landing(spark, work)
     lines = [review("b1", "4"), review("b1", "4"), business("b1")]
