@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import lines_df, review
+from reviewlake.operators import overlap
 from reviewlake.operators.components import components
 from reviewlake.operators.effects import two_way_offsets
 from reviewlake.operators.numbering import numbered
@@ -70,6 +71,12 @@ def test_overlapping_sets_match_brute_force(spark, threshold):
     assert len(expected) > 0
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.5])
+def test_frequent_items_count_in_overlaps(spark, monkeypatch, threshold):
+    monkeypatch.setattr(overlap, "FREQUENT", 6)
+    test_overlapping_sets_match_brute_force(spark, threshold)
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
