@@ -4,6 +4,9 @@ A text is cut into ``edits + 3`` pieces. ``edits`` changes damage at most as man
 ``edits + 1`` pieces one is found unchanged in every close text, at nearly the same place. Each text is
 entered under its ``edits + 1`` rarest pieces; pieces that many texts share, such as a city's name, are
 left out. Texts that meet are compared by their exact edit distance.
+
+A text has many keys, which Spark's estimate of sizes does not see: joins on keys ask for a sort-merge join, or else
+the keys of all texts could be collected on Spark's driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def close_texts(texts: DataFrame, text: str, edits: int = 2) -> DataFrame:
     distinct = texts.select(F.col(text).alias("t")).dropna().distinct()
     entered = _keys(distinct, [(0, piece, 0) for piece in range(count)], count)
     often = entered.groupBy("key").agg(F.count(F.lit(1)).alias("often"))
-    rarest = entered.join(often, "key").groupBy("t").agg(F.sort_array(F.collect_list(F.struct("often", "key"))).alias("keys"))
+    rarest = entered.hint("merge").join(often, "key").groupBy("t").agg(F.sort_array(F.collect_list(F.struct("often", "key"))).alias("keys"))
     entered = rarest.select(F.col("t").alias("a"), F.explode(F.slice("keys", 1, edits + 1)["key"]).alias("key"))
 
     # A piece can't have moved further than the edits on both sides of it allow.
@@ -47,6 +50,6 @@ def close_texts(texts: DataFrame, text: str, edits: int = 2) -> DataFrame:
         for piece in range(count)
         for shift in range(-((edits - shorter) // 2), (edits + shorter) // 2 + 1)
     ]
-    met = entered.join(_keys(distinct, places, count).withColumnRenamed("t", "b"), "key")
+    met = entered.hint("merge").join(_keys(distinct, places, count).withColumnRenamed("t", "b"), "key")
     met = met.filter(F.levenshtein("a", "b", edits) > 0)
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

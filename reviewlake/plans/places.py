@@ -20,14 +20,15 @@ def same_place_groups(entries: DataFrame, edits: int = 2) -> DataFrame:
     labels = entries.filter("label IS NOT NULL").groupBy("label").agg(F.min("entry_id").alias("first_id"), F.count("*").alias("n"))
     labels = stored(labels, "place-labels")
     pairs = close_texts(labels, "label", edits)
-    first = labels.select("label", "first_id")
+    # All these tables grow with the entries, so none is broadcast.
+    first = labels.select("label", "first_id").hint("merge")
     links = pairs.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
     joined = components(links.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    named = labels.join(joined, F.col("first_id") == F.col("node"), "left").select(
+    named = labels.join(joined.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         "label", "n", F.coalesce("component", "first_id").alias("group_id")
     )
     sizes = named.groupBy("group_id").agg(F.sum("n").alias("n_entries"))
-    found = entries.join(named.join(sizes, "group_id").drop("n"), "label", "left")
+    found = entries.join(named.join(sizes.hint("merge"), "group_id").drop("n").hint("merge"), "label", "left")
     return found.select(
         "entry_id", "label", F.coalesce("group_id", "entry_id").alias("group_id"), F.coalesce("n_entries", F.lit(1)).alias("n_entries")
     )

@@ -19,6 +19,7 @@ from reviewlake.operators.spelling import close_texts
 from reviewlake.plans.places import same_place_groups
 from reviewlake.plans.recommendations import recommended
 from reviewlake.plans.reviewers import adjusted_ratings
+from test_plans import plan
 
 
 def dense_solution(rows, penalty):
@@ -102,6 +103,11 @@ def test_close_texts_match_brute_force(spark, edits):
     assert set(rows) == expected and len(rows) == len(expected)
 
 
+def test_keys_of_texts_are_not_broadcast(spark):
+    found = close_texts(spark.range(9).selectExpr("cast(id AS string) AS t"), "t")
+    assert "Broadcast" not in plan(found) and "SortMergeJoin" in plan(found)
+
+
 def test_place_groups_follow_chains_and_count_every_entry(spark):
     labels = ["Cafe Uno 1 Main St", "Cafe U 1 Main St", "Cafe 1 Main St", "Cafe Uno 1 Main St", "Bar 9 Side St", None, None, "", "x"]
     df = spark.createDataFrame([(f"e{k}", label) for k, label in enumerate(labels)], "entry_id string, label string")
