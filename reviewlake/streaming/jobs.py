@@ -164,7 +164,8 @@ def start_dedup_dump_bounded(
     dump = dump.select("file_name", "line_no", "landed_at", "value")
     once = dump.repartition("file_name", "line_no").mapInArrow(_first_deliveries, dump.schema)
     first = once.withWatermark("landed_at", remember).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    return start_append(first.select("file_name", "line_no", "landed_at", "value"), output_dir, checkpoint_dir, **trigger)
+    first = first.select("file_name", "line_no", "landed_at", "value")
+    return start_append(first, output_dir, checkpoint_dir, **{"state_partitions": None} | trigger)
 
 
 def start_review_bursts(dump: DataFrame, output_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:

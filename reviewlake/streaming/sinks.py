@@ -14,7 +14,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,36 @@ from reviewlake.sources.paths import made, remove_made, subfolders
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 
+# Every micro-batch commits a state file per partition, changed or not, so more partitions than cores cost time.
+STATE_PARTITIONS = 24
 
-def _trigger(writer, available_now: bool, interval: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval or "1 minute")
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Holds Spark settings for a streaming query started inside, which keeps them; then the session's values return."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _start(spark: SparkSession, writer, available_now: bool, interval: str | None, state_partitions: int | None) -> StreamingQuery:
+    """Start with at most ``state_partitions`` partitions of state, or the session's number of shuffle partitions.
+
+    The number is fixed once a query has a checkpoint; a restart keeps that of the first start.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = {"spark.sql.shuffle.partitions": str(min(partitions, state_partitions or partitions))}
+    with session_settings(spark, settings):
+        return writer.start()
 
 
 def _new_attempt(output_dir: str, batch_id: int) -> str:
@@ -45,6 +71,7 @@ def start_update_log(
     interval: str | None = None,
     name: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start writing the changed rows of a streaming aggregate, one folder per micro-batch; with ``prepare``
     what it makes of them."""
@@ -57,7 +84,7 @@ def start_update_log(
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start()
+    return _start(updates.sparkSession, writer, available_now, interval, state_partitions)
 
 
 def _changes(spark: SparkSession, output_dir: str, snapshot: str | None) -> DataFrame:
@@ -131,6 +158,7 @@ def start_append(
     available_now: bool = True,
     interval: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start appending a row stream to a Parquet folder with exactly-once commits."""
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", output_dir).option(
@@ -138,7 +166,7 @@ def start_append(
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, interval).start()
+    return _start(rows.sparkSession, writer, available_now, interval, state_partitions)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -13,7 +13,7 @@ from conftest import business, lines_df, record, review, rows
 from reviewlake.plans import areas, ratings, records, words
 from reviewlake.streaming import jobs as sj
 from reviewlake.streaming import sources as ss
-from reviewlake.streaming.sinks import run_to_end, write_snapshot
+from reviewlake.streaming.sinks import STATE_PARTITIONS, run_to_end, session_settings, write_snapshot
 
 DUMP_SCHEMA = "file_name STRING, line_no BIGINT, landed_at TIMESTAMP, value STRING"
 
@@ -66,6 +66,16 @@ def test_entity_counts_and_ratings_survive_restart(spark, work):
     assert {k: v[1] for k, v in got.items()} == {r["business_id"]: r["avg_stars"] for r in ratings.ratings_ranked(everything).collect()}
 
 
+@pytest.mark.parametrize("start", [sj.start_entity_counts])
+def test_state_has_few_partitions(spark, work, start):
+    land = Landing(spark, work)
+    land.add(dump_file(spark, "d/1", "2024-01-01", [review("b1", "4"), review("b2", "5")]))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        run_to_end(start(ss.landed_dump(spark, land.glob), f"{work}/out", f"{work}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    assert len([name for name in os.listdir(f"{work}/ck/state/0") if name.isdigit()]) == STATE_PARTITIONS < 30
+
+
 def test_daily_counts_drop_rows_later_than_allowed(spark, work):
     land = Landing(spark, work)
     land.add(dump_file(spark, "d/1", "2024-01-10", [review("b", "4", date="2024-01-10")]))
