@@ -66,7 +66,10 @@ def test_entity_counts_and_ratings_survive_restart(spark, work):
     assert {k: v[1] for k, v in got.items()} == {r["business_id"]: r["avg_stars"] for r in ratings.ratings_ranked(everything).collect()}
 
 
-@pytest.mark.parametrize("start", [sj.start_entity_counts, sj.start_incremental_ingest, sj.start_dedup_dump, sj.start_ratings])
+@pytest.mark.parametrize(
+    "start",
+    [sj.start_entity_counts, sj.start_incremental_ingest, sj.start_dedup_dump, sj.start_ratings, sj.start_review_bursts],
+)
 def test_state_has_few_partitions(spark, work, start):
     land = Landing(spark, work)
     land.add(dump_file(spark, "d/1", "2024-01-01", [review("b1", "4"), review("b2", "5")]))
