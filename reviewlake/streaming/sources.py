@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reviewlake.sources.tables import DUMP_LINES_SCHEMA, SIDE_FILE_SCHEMA
 
-BATCH_BYTES = 128 * 1024 * 1024
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def landed_parquet(

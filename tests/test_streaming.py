@@ -7,6 +7,8 @@ import datetime
 import os
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from conftest import business, lines_df, record, review, rows
@@ -79,6 +81,18 @@ def test_state_has_few_partitions(spark, work, start):
     assert len([name for name in os.listdir(f"{work}/ck/state/0") if name.isdigit()]) == STATE_PARTITIONS < 30
 
 
+@pytest.mark.parametrize("start", [sj.start_incremental_ingest])
+def test_a_backlog_of_150_mb_is_one_micro_batch(spark, work, start):
+    os.makedirs(f"{work}/landing")
+    padding = pa.array(["x" * 50_000_000])  # a column that the stream does not read
+    for i in range(3):
+        file = dump_file(spark, f"d/{i}", "2024-01-01", [review("b1", "4")]).toArrow().append_column("padding", padding)
+        pq.write_table(file, f"{work}/landing/{i}.parquet", compression="none", use_dictionary=False, write_statistics=False)
+    query = start(ss.landed_dump(spark, f"{work}/landing"), f"{work}/out", f"{work}/ck")
+    run_to_end(query)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
+
+
 def test_daily_counts_drop_rows_later_than_allowed(spark, work):
     land = Landing(spark, work)
     land.add(dump_file(spark, "d/1", "2024-01-10", [review("b", "4", date="2024-01-10")]))
