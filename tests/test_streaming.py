@@ -81,7 +81,7 @@ def test_state_has_few_partitions(spark, work, start):
     assert len([name for name in os.listdir(f"{work}/ck/state/0") if name.isdigit()]) == STATE_PARTITIONS < 30
 
 
-@pytest.mark.parametrize("start", [sj.start_incremental_ingest, sj.start_dedup_dump, sj.start_ratings])
+@pytest.mark.parametrize("start", [sj.start_incremental_ingest, sj.start_dedup_dump, sj.start_ratings, sj.start_review_bursts])
 def test_a_backlog_of_150_mb_is_one_micro_batch(spark, work, start):
     os.makedirs(f"{work}/landing")
     padding = pa.array(["x" * 50_000_000])  # a column that the stream does not read
