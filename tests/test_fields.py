@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewlake.functions import fields, numbers, text
+from test_plans import plan
 
 
 def java_split(s: str, sep: str = "::") -> list[str]:
@@ -106,3 +107,9 @@ def test_parse_date_and_long(spark):
     assert eval_col(spark, ["2024-02-03", "2024-02-30", "", "24-1-1"], numbers.parse_date)[1:] == [None, None, None]
     assert eval_col(spark, ["12", "-3", "", "1.5", "x"], numbers.parse_long) == [12, -3, None, None, None]
     assert re.fullmatch(numbers.DECIMAL_NUMBER.removesuffix(r"\z"), "1e5")
+
+
+def test_dates_are_read_without_a_timestamp(spark):
+    days = ["0001-01-01", "1582-10-10", "2024-02-29", "9999-12-31"]
+    assert [str(d) for d in eval_col(spark, days, numbers.parse_date)] == days
+    assert "timestamp" not in plan(spark.range(1).select(numbers.parse_date(F.col("id").cast("string")))).lower()
