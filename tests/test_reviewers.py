@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import lines_df, review
-from reviewlake.operators import overlap
+from reviewlake.operators import nearest, overlap
 from reviewlake.operators.components import components
 from reviewlake.operators.effects import two_way_offsets
 from reviewlake.operators.numbering import numbered
@@ -147,3 +147,20 @@ def test_recommendations_beat_a_list_of_the_most_reviewed(spark):
     hits = len(held_out & {(r.user_id, r.business_id) for r in rows})
     assert hits > 1.5 * len(held_out & listed)
     assert recommended(df.limit(0)).collect() == []
+
+
+def test_best_products_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEADING", 16)
+    rng = np.random.default_rng(3)
+    left, right = rng.normal(size=(40, 4)).astype("f"), (rng.normal(size=(150, 4)) * rng.pareto(1, size=(150, 1))).astype("f")
+    left[7] = 0
+    wanted = [3 + i % 20 for i in range(40)]
+    users = spark.createDataFrame([(i, wanted[i], row.tolist()) for i, row in enumerate(left)], "id int, wanted int, features array<float>")
+    items = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(right)], "id int, features array<float>")
+    found: dict[int, dict[int, float]] = {}
+    for row in nearest.best_products(users, items).collect():
+        found.setdefault(row.id, {})[row.item] = row.score
+    for user, scores in enumerate(left @ right.T):
+        best = sorted(found[user].values(), reverse=True)[: wanted[user]]
+        assert best == pytest.approx(sorted(scores.tolist(), reverse=True)[: wanted[user]], abs=1e-4)
+    assert sum(map(len, found.values())) < left.shape[0] * right.shape[0] / 2
